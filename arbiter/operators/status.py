@@ -228,7 +228,7 @@ def run_summary(runs: DataFrame, statuses: DataFrame) -> DataFrame:
     total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
     successful = F.coalesce(F.col("successful"), F.lit(0)).cast("bigint")
     failed = F.coalesce(F.col("failed"), F.lit(0)).cast("bigint")
-    elapsed = (F.unix_micros(F.col("ended_at")) - F.unix_micros(F.col("started_at"))) / F.lit(1e6)
+    elapsed = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at")) / F.lit(1e6)
     return j.select(
         "run_id",
         total.alias("total"),

@@ -123,12 +123,13 @@ def _line_rank(records: DataFrame) -> DataFrame:
     equality is exact; the aggregate keeps only the lowest index per line, and a
     join brings it back, so no group is ever gathered in one place.
     """
-    first = records.groupBy("run_id", "messages", "reference_answer").agg(
-        F.min("record_index").alias("first_index")
-    )
-    return records.join(first, ["run_id", "messages", "reference_answer"], "left").withColumn(
-        "duplicate_line", F.col("record_index") > F.col("first_index")
-    )
+    keys = ("run_id", "messages", "reference_answer")
+    first = records.groupBy(*keys).agg(F.min("record_index").alias("first_index"))
+    first = first.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "first_index")
+    same = [records[k].eqNullSafe(first[f"_k_{k}"]) for k in keys]
+    cond = same[0] & same[1] & same[2]
+    joined = records.join(first, cond, "left").drop(*[f"_k_{k}" for k in keys])
+    return joined.withColumn("duplicate_line", F.col("record_index") > F.col("first_index"))
 
 
 def validate_records(records: DataFrame) -> DataFrame:

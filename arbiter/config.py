@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,13 +28,14 @@ def storage_root(spark: SparkSession) -> str:
     Stored model stages, result tables and streaming checkpoints live below it, so
     that a lost executor never takes the only copy of a stage with it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; name a shared folder for stored stages"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; name a shared folder for stored stages")
+        # A local session has one machine, so a fresh local folder is shared by every task.
+        root = tempfile.mkdtemp(prefix="arbiter-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

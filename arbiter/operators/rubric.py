@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arbiter.operators.replies import decoded_final_replies
 from arbiter.schemas import CANDIDATES, SCORE_SERIES
 
 CRITERIA = ("fidelity", "accuracy", "coverage", "clarity")
@@ -130,7 +129,3 @@ def rejudge_agreement(replies: DataFrame) -> DataFrame:
         F.avg(F.abs(F.col("a.ref") - F.col("b.ref"))).alias("mean_abs_ref_diff"),
     )
 
-
-__all__ = [
-    "rubric_score", "verdict_audit", "rubric_judge_gap", "rejudge_agreement", "latest_marks", "decoded_final_replies",
-]

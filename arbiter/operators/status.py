@@ -32,7 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbiter.operators.records import LOADED_COLUMNS, SECTION_NAMES, taken_records, with_sections
-from arbiter.operators.replies import RECORD_KEY, answer_outcome, decoded_final_replies, judge_outcome
+from arbiter.functions.replies import decode
+from arbiter.operators.replies import RECORD_KEY, answer_outcome, final_replies
 from arbiter.schemas import VERDICT_FIELDS
 
 STAGE_ALIASES = {"fine_tuned": "F", "base": "B", "judge": "J"}
@@ -41,18 +42,30 @@ ANSWER_FAILURES = ("call_failed", "empty_response", "answer_bad_json", "answer_m
 JUDGE_ERROR_PREFIX = "Evaluation JSON error: "
 
 
-def stage_replies(replies: DataFrame) -> DataFrame:
-    """One row per (run_id, record_index) with the decoded final reply of each stage."""
-    finals = decoded_final_replies(replies)
-    payload = F.struct("reply_id", "deployment_id", "attempt", "success", "content", "error", "decoded")
-    return finals.groupBy(*RECORD_KEY).agg(
+def stage_results(results: DataFrame) -> DataFrame:
+    """One row per (run_id, record_index) with the decoded result of each stage as F, B and J.
+
+    ``results`` holds at most one row per (run_id, record_index, stage) with
+    ``success``, ``content`` and ``error``; a row whose ``success`` is NULL means no
+    result is stored and counts as absent.
+    """
+    extra = [c for c in ("reply_id", "deployment_id", "attempt") if c in results.columns]
+    decoded = results.withColumn("decoded", decode(F.col("content")))
+    payload = F.struct(*extra, "success", "content", "error", "decoded")
+    present = F.col("success").isNotNull()
+    return decoded.groupBy(*RECORD_KEY).agg(
         *[
-            F.first(F.when(F.col("stage") == stage, payload), ignorenulls=True).alias(alias)
+            F.first(F.when((F.col("stage") == stage) & present, payload), ignorenulls=True).alias(alias)
             for stage, alias in STAGE_ALIASES.items()
         ]
     )
 
 
+def stage_replies(replies: DataFrame) -> DataFrame:
+    """``stage_results`` of the final stored reply of every call."""
+    return stage_results(final_replies(replies))
+
+
 def _valid(s: str) -> F.Column:
     return F.col(f"{s}.decoded.valid")
 
@@ -81,15 +94,19 @@ def status_expr() -> F.Column:
     )
 
 
+def outcomes_from_results(taken: DataFrame, results: DataFrame) -> DataFrame:
+    """Every taken record with its F/B/J results and its ``status``."""
+    joined = taken.join(stage_results(results), list(RECORD_KEY), "left")
+    return joined.withColumn("status", status_expr())
+
+
 def record_outcomes(runs: DataFrame, records: DataFrame, replies: DataFrame) -> DataFrame:
-    """Every taken record with its F/B/J replies and its ``status``.
+    """Every taken record with its final F/B/J replies and its ``status``.
 
     The records side is shuffled on (run_id, record_index) to meet the replies,
     which already carry that partitioning from the final-reply aggregation.
     """
-    taken = taken_records(runs, records)
-    joined = taken.join(stage_replies(replies), list(RECORD_KEY), "left")
-    return joined.withColumn("status", status_expr())
+    return outcomes_from_results(taken_records(runs, records), final_replies(replies))
 
 
 def record_status(outcomes: DataFrame) -> DataFrame:
@@ -175,13 +192,26 @@ def filter_unanswered(answers: DataFrame) -> DataFrame:
     return answers.where(F.coalesce(F.col("base_answer"), F.lit("")) == "").select("run_id", "record_index")
 
 
-def judge_inputs(outcomes: DataFrame, separator: str = "") -> DataFrame:
+def answers_parsed() -> F.Column:
+    """Both answer replies are present and decode to objects holding ``answer``."""
+    ok = F.lit(True)
+    for s in ("F", "B"):
+        ok = ok & F.col(s).isNotNull() & F.col(f"{s}.success") & F.col(f"{s}.content").isNotNull()
+        ok = ok & F.col(f"{s}.decoded.valid") & F.col(f"{s}.decoded.has_answer")
+    return F.coalesce(ok, F.lit(False))
+
+
+def judge_inputs(outcomes: DataFrame, separator: str = "", ready: F.Column | None = None) -> DataFrame:
     """The judge's user text for records whose two answers both parsed.
 
-    Five labelled parts joined by ``separator`` (none by default); a NULL part
-    prints as ``None``.
+    By default the records are those whose status is past the answer checks and
+    not pending; pass ``ready`` to choose others (the live evaluation uses
+    ``answers_parsed()`` before any judge reply exists). Five labelled parts are
+    joined by ``separator`` (none by default); a NULL part prints as ``None``.
     """
-    ready = outcomes.where(~F.col("status").isin("pending", *ANSWER_FAILURES))
+    if ready is None:
+        ready = ~F.col("status").isin("pending", *ANSWER_FAILURES)
+    ready = outcomes.where(ready)
     sections = with_sections(ready)
 
     def part(label, c):

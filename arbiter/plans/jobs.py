@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbiter.operators import calls, distributions, records, replies, reports, rubric, status
+from arbiter.operators import calls, distributions, inference, records, replies, reports, rubric, status
+from arbiter.schemas import VERDICT_FIELDS
 from arbiter.tables import TABLE_NAMES, EvalTables, read_tables
 
 
@@ -262,6 +263,64 @@ def rejudge_agreement(spark, folder):
     return rubric.rejudge_agreement(_t(spark, folder).replies)
 
 
+# ------------------------------------------------------------------ model calls
+def _taken_sections(t: EvalTables) -> DataFrame:
+    return records.with_sections(records.taken_records(t.runs, t.records))
+
+
+def build_chat_request(spark, folder):
+    t = _t(spark, folder)
+    return inference.chat_requests(t.runs, _taken_sections(t), t.deployments)
+
+
+def generate(spark, folder):
+    """Every answer request sent to the recorded backend (the stored final replies)."""
+    t = _t(spark, folder)
+    requests = inference.chat_requests(t.runs, _taken_sections(t), t.deployments)
+    return inference.generate(requests, inference.RecordedBackend(t.replies))
+
+
+def generate_pair(spark, folder):
+    t = _t(spark, folder)
+    taken = _taken_sections(t)
+    requests = inference.chat_requests(t.runs, taken, t.deployments)
+    return inference.generate_pair(inference.generate(requests, inference.RecordedBackend(t.replies)), taken)
+
+
+def judge(spark, folder):
+    """Judge requests for records whose answers parsed, answered by the recorded backend."""
+    t = _t(spark, folder)
+    requests = inference.judge_requests(t.runs, status.judge_inputs(_outcomes(t)), t.deployments)
+    results = inference.generate(requests, inference.RecordedBackend(t.replies))
+    return requests.select("run_id", "record_index", "model").join(results, ["run_id", "record_index"], "inner").select(
+        "run_id", "record_index", "model", "success", "content", "error"
+    )
+
+
+def evaluate_run(spark, folder):
+    """The full evaluation replayed through the recorded backend; every output is written."""
+    from arbiter.plans.evaluate import evaluate
+
+    t = _t(spark, folder)
+    return evaluate(spark, t, inference.RecordedBackend(t.replies)).scores.select(
+        "run_id", "record_index", *VERDICT_FIELDS
+    )
+
+
+def resume_evaluation(spark, folder):
+    from arbiter.plans.resume import pending_calls
+
+    t = _t(spark, folder)
+    return pending_calls(t.runs, t.records, t.replies)
+
+
+def retry_failed_calls(spark, folder, max_rounds: int = 3):
+    from arbiter.plans.resume import retry_failed_calls as retry
+
+    t = _t(spark, folder)
+    return retry(spark, t.runs, t.records, t.replies, max_rounds)
+
+
 # ------------------------------------------------------------------ calls
 def failure_rate_by_deployment(spark, folder):
     t = _t(spark, folder)

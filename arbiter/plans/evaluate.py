@@ -46,7 +46,7 @@ def store(df: DataFrame, path: str, partition_by: tuple = ()) -> DataFrame:
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def evaluate(

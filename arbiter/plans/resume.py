@@ -125,7 +125,7 @@ def retry_failed_calls(spark: SparkSession, runs: DataFrame, records_df: DataFra
 
 def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _round_summary(taken: DataFrame, current: DataFrame, rnd: int, retried: F.Column, recovered: F.Column) -> DataFrame:

@@ -28,7 +28,7 @@ import math
 import re
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,9 +157,12 @@ def _typed_score(w: Column, path: str) -> Column:
     return F.when(finite, x)
 
 
-def _jvm_fields(content: Column) -> tuple[Column, Column]:
-    """Return (handled, decoded struct) for the JVM path."""
-    w = F.try_parse_json(F.concat(F.lit("["), content, F.lit("," + _SENTINEL_JSON + "]")))
+def _wrapped(content: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), content, F.lit("," + _SENTINEL_JSON + "]")))
+
+
+def _jvm_fields(w: Column, content: Column) -> tuple[Column, Column]:
+    """Return (handled, decoded struct) for the JVM path over the wrapped variant ``w``."""
     one_value = (
         w.isNotNull()
         & (_vget(w, "$[1]", "string") == F.lit(SENTINEL))
@@ -178,7 +181,7 @@ def _jvm_fields(content: Column) -> tuple[Column, Column]:
     a_type = F.schema_of_variant(a)
     has_answer = (kind == "object") & a.isNotNull()
     plain_answer = (a_type == "STRING") | (a_type == "VOID")
-    handled = one_value & ~(has_answer & ~F.coalesce(plain_answer, F.lit(False)))
+    handled = F.coalesce(one_value & ~(has_answer & ~F.coalesce(plain_answer, F.lit(False))), F.lit(False))
     fields = {
         "valid": F.lit(True),
         "kind": kind,
@@ -196,12 +199,31 @@ def _jvm_fields(content: Column) -> tuple[Column, Column]:
 
 
 def decode(content: Column) -> Column:
-    """Decoded struct of a reply text (see ``DECODED``); NULL when the text is NULL."""
-    handled, jvm = _jvm_fields(content)
-    py = _decode_udf(F.when(~F.coalesce(handled, F.lit(False)), content))
+    """Decoded struct of a reply text (see ``DECODED``); NULL when the text is NULL.
+
+    Prefer ``with_decoded`` on a DataFrame: it parses each text once, where this
+    single expression may parse it twice.
+    """
+    handled, jvm = _jvm_fields(_wrapped(content), content)
+    py = _decode_udf(F.when(~handled, content))
     return F.when(content.isNull(), F.lit(None).cast(DECODED)).when(handled, jvm).otherwise(py)
 
 
+def with_decoded(df: DataFrame, content: Column, name: str) -> DataFrame:
+    """Add column ``name``: the decoded struct of ``content``.
+
+    The parsed variant and the path choice are kept as their own columns, so the
+    text is parsed once, and only rows the JVM path cannot settle reach Python.
+    """
+    w, h = f"_{name}_variant", f"_{name}_handled"
+    df = df.withColumn(w, _wrapped(content))
+    handled, jvm = _jvm_fields(F.col(w), content)
+    df = df.withColumn(h, handled)
+    py = _decode_udf(F.when(~F.col(h), content))
+    out = F.when(content.isNull(), F.lit(None).cast(DECODED)).when(F.col(h), jvm).otherwise(py)
+    return df.withColumn(name, out).drop(w, h)
+
+
 def decode_python_only(content: Column) -> Column:
     """The Python path on every row; used to cross-check the JVM path."""
     return _decode_udf(content)

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbiter.operators.records import LOADED_COLUMNS, SECTION_NAMES, taken_records, with_sections
-from arbiter.functions.replies import decode
+from arbiter.functions.replies import with_decoded
 from arbiter.operators.replies import RECORD_KEY, answer_outcome, final_replies
 from arbiter.schemas import VERDICT_FIELDS
 
@@ -43,17 +43,17 @@ JUDGE_ERROR_PREFIX = "Evaluation JSON error: "
 
 
 def stage_results(results: DataFrame) -> DataFrame:
-    """One row per (run_id, record_index) with the decoded result of each stage as F, B and J.
+    """One row per (run_id, record_index) with the result of each stage as F, B and J.
 
     ``results`` holds at most one row per (run_id, record_index, stage) with
     ``success``, ``content`` and ``error``; a row whose ``success`` is NULL means no
-    result is stored and counts as absent.
+    result is stored and counts as absent. Contents are not decoded yet (see
+    ``decode_stages``), so the pivot keeps the partitioning of its input.
     """
     extra = [c for c in ("reply_id", "deployment_id", "attempt") if c in results.columns]
-    decoded = results.withColumn("decoded", decode(F.col("content")))
-    payload = F.struct(*extra, "success", "content", "error", "decoded")
+    payload = F.struct(*extra, "success", "content", "error")
     present = F.col("success").isNotNull()
-    return decoded.groupBy(*RECORD_KEY).agg(
+    return results.groupBy(*RECORD_KEY).agg(
         *[
             F.first(F.when((F.col("stage") == stage) & present, payload), ignorenulls=True).alias(alias)
             for stage, alias in STAGE_ALIASES.items()
@@ -61,6 +61,19 @@ def stage_results(results: DataFrame) -> DataFrame:
     )
 
 
+def decode_stages(df: DataFrame) -> DataFrame:
+    """Add ``decoded`` to each of the F, B and J structs.
+
+    Decoding runs after the join with the records: the Python fallback of the
+    decoder does not report its output partitioning, and placing it last keeps
+    it from adding a shuffle of the reply texts.
+    """
+    for s in STAGE_ALIASES.values():
+        df = with_decoded(df, F.col(f"{s}.content"), f"_{s}_decoded")
+        df = df.withColumn(s, F.col(s).withField("decoded", F.col(f"_{s}_decoded"))).drop(f"_{s}_decoded")
+    return df
+
+
 def stage_replies(replies: DataFrame) -> DataFrame:
     """``stage_results`` of the final stored reply of every call."""
     return stage_results(final_replies(replies))
@@ -97,7 +110,7 @@ def status_expr() -> F.Column:
 def outcomes_from_results(taken: DataFrame, results: DataFrame) -> DataFrame:
     """Every taken record with its F/B/J results and its ``status``."""
     joined = taken.join(stage_results(results), list(RECORD_KEY), "left")
-    return joined.withColumn("status", status_expr())
+    return decode_stages(joined).withColumn("status", status_expr())
 
 
 def record_outcomes(runs: DataFrame, records: DataFrame, replies: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ def evaluate(
     judged = store(inference.generate(judge_requests, backend), f"{folder}/stages/judge")
 
     calls = answers.unionByName(judged)
-    outcomes = status.outcomes_from_results(taken, calls)
+    # Decoding and status are computed once and stored; every output reads the stored copy.
+    outcomes = store(status.outcomes_from_results(taken, calls), f"{folder}/outcomes", ("run_id",))
     scores = store(status.scores(outcomes), f"{folder}/scores", ("run_id",))
     answers_table = store(answers_with_nested(outcomes), f"{folder}/answers", ("run_id",))
     dead = store(status.dead_letters(outcomes), f"{folder}/bad_responses", ("run_id",))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from arbiter.functions.replies import decode
+from arbiter.functions.replies import with_decoded
 from arbiter.operators.status import JUDGE_ERROR_PREFIX
 from arbiter.schemas import REPLIES, REPLY_COLUMNS
 from arbiter.storage import committed_versions
@@ -64,7 +64,7 @@ def quarantine_replies(stream: DataFrame, valid_target: str, dead_target: str, c
     distinct = stream.select(*REPLY_COLUMNS).dropDuplicates(["reply_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        d = batch.withColumn("_d", decode(F.col("content")))
+        d = with_decoded(batch, F.col("content"), "_d")
         bad = F.col("success") & F.col("content").isNotNull() & ~F.col("_d.valid")
         message = F.when(F.col("stage") == "judge", F.concat(F.lit(JUDGE_ERROR_PREFIX), F.col("_d.error"))).otherwise(
             F.col("_d.error")

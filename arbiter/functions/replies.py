@@ -122,8 +122,7 @@ def decode_text(text: str | None) -> dict | None:
     return out
 
 
-@F.pandas_udf(DECODED)
-def _decode_udf(texts: pd.Series) -> pd.DataFrame:
+def _decode_batch(texts: pd.Series) -> pd.DataFrame:
     rows = [decode_text(t) if isinstance(t, str) else None for t in texts]
     frame = pd.DataFrame(
         [r if r is not None else dict.fromkeys(DECODED_FIELDS) for r in rows],
@@ -134,6 +133,12 @@ def _decode_udf(texts: pd.Series) -> pd.DataFrame:
     return frame
 
 
+# The decoder is deterministic. It is declared otherwise only so the optimizer
+# keeps its projection as a boundary: filters on the decoded fields are not
+# pushed below it, which would inline the JVM parse into every predicate.
+_decode_udf = F.pandas_udf(_decode_batch, DECODED).asNondeterministic()
+
+
 # ---------------------------------------------------------------- JVM path
 def _vget(w: Column, path: str, typ: str) -> Column:
     return F.try_variant_get(w, path, typ)
@@ -161,8 +166,17 @@ def _wrapped(content: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), content, F.lit("," + _SENTINEL_JSON + "]")))
 
 
-def _jvm_fields(w: Column, content: Column) -> tuple[Column, Column]:
-    """Return (handled, decoded struct) for the JVM path over the wrapped variant ``w``."""
+#: Fields an answer reply needs, and fields a judge reply needs.
+ANSWER_PART = ("valid", "kind", "has_answer", "answer", "error")
+VERDICT_PART = ("valid", "kind", "best_answer") + SCORE_SERIES + REASONING_FIELDS + ("error",)
+
+
+def part_schema(fields: tuple) -> T.StructType:
+    return T.StructType([DECODED[f] for f in fields])
+
+
+def _jvm_fields(w: Column, content: Column, fields: tuple) -> tuple[Column, Column]:
+    """Return (handled, struct of ``fields``) for the JVM path over the wrapped variant ``w``."""
     one_value = (
         w.isNotNull()
         & (_vget(w, "$[1]", "string") == F.lit(SENTINEL))
@@ -177,51 +191,58 @@ def _jvm_fields(w: Column, content: Column) -> tuple[Column, Column]:
         .when(head == "n", "null")
         .otherwise("number")
     )
-    a = _vget(w, "$[0].answer", "variant")
-    a_type = F.schema_of_variant(a)
-    has_answer = (kind == "object") & a.isNotNull()
-    plain_answer = (a_type == "STRING") | (a_type == "VOID")
-    handled = F.coalesce(one_value & ~(has_answer & ~F.coalesce(plain_answer, F.lit(False))), F.lit(False))
-    fields = {
-        "valid": F.lit(True),
-        "kind": kind,
-        "has_answer": has_answer,
-        "answer": F.when(a_type == "STRING", _vget(a, "$", "string")),
-        "best_answer": _typed_string(w, "$[0].best_answer"),
-    }
+    exprs = {"valid": F.lit(True), "kind": kind, "error": F.lit(None).cast("string")}
+    handled = one_value
+    if "answer" in fields or "has_answer" in fields:
+        a = _vget(w, "$[0].answer", "variant")
+        a_type = F.schema_of_variant(a)
+        has_answer = (kind == "object") & a.isNotNull()
+        plain_answer = (a_type == "STRING") | (a_type == "VOID")
+        handled = one_value & ~(has_answer & ~F.coalesce(plain_answer, F.lit(False)))
+        exprs["has_answer"] = has_answer
+        exprs["answer"] = F.when(a_type == "STRING", _vget(a, "$", "string"))
+    if "best_answer" in fields:
+        exprs["best_answer"] = _typed_string(w, "$[0].best_answer")
     for s in SCORE_SERIES:
-        fields[s] = _typed_score(w, f"$[0].{s}")
+        if s in fields:
+            exprs[s] = _typed_score(w, f"$[0].{s}")
     for r in REASONING_FIELDS:
-        fields[r] = _typed_string(w, f"$[0].{r}")
-    fields["error"] = F.lit(None).cast("string")
-    struct = F.struct(*[fields[name].cast(DECODED[name].dataType).alias(name) for name in DECODED_FIELDS])
-    return handled, struct
+        if r in fields:
+            exprs[r] = _typed_string(w, f"$[0].{r}")
+    struct = F.struct(*[exprs[name].cast(DECODED[name].dataType).alias(name) for name in fields])
+    return F.coalesce(handled, F.lit(False)), struct
+
+
+def _python_part(content: Column, fields: tuple) -> Column:
+    full = _decode_udf(content)
+    return F.struct(*[full.getField(f).alias(f) for f in fields])
 
 
-def decode(content: Column) -> Column:
-    """Decoded struct of a reply text (see ``DECODED``); NULL when the text is NULL.
+def decode(content: Column, fields: tuple = DECODED_FIELDS) -> Column:
+    """Decoded struct of a reply text (``fields`` of ``DECODED``); NULL when the text is NULL.
 
     Prefer ``with_decoded`` on a DataFrame: it parses each text once, where this
     single expression may parse it twice.
     """
-    handled, jvm = _jvm_fields(_wrapped(content), content)
-    py = _decode_udf(F.when(~handled, content))
-    return F.when(content.isNull(), F.lit(None).cast(DECODED)).when(handled, jvm).otherwise(py)
+    handled, jvm = _jvm_fields(_wrapped(content), content, fields)
+    py = _python_part(F.when(~handled, content), fields)
+    return F.when(content.isNull(), F.lit(None).cast(part_schema(fields))).when(handled, jvm).otherwise(py)
 
 
-def with_decoded(df: DataFrame, content: Column, name: str) -> DataFrame:
-    """Add column ``name``: the decoded struct of ``content``.
+def with_decoded(df: DataFrame, content: Column, name: str, fields: tuple = DECODED_FIELDS) -> DataFrame:
+    """Add column ``name``: the decoded struct (``fields``) of ``content``.
 
-    The parsed variant and the path choice are kept as their own columns, so the
-    text is parsed once, and only rows the JVM path cannot settle reach Python.
+    The parsed variant, the path choice and both paths' structs are kept as their
+    own columns, so the text is parsed once, the generated code stays small, and
+    only rows the JVM path cannot settle reach Python.
     """
-    w, h = f"_{name}_variant", f"_{name}_handled"
+    w, h, j, p = (f"_{name}_{x}" for x in ("variant", "handled", "jvm", "py"))
     df = df.withColumn(w, _wrapped(content))
-    handled, jvm = _jvm_fields(F.col(w), content)
-    df = df.withColumn(h, handled)
-    py = _decode_udf(F.when(~F.col(h), content))
-    out = F.when(content.isNull(), F.lit(None).cast(DECODED)).when(F.col(h), jvm).otherwise(py)
-    return df.withColumn(name, out).drop(w, h)
+    handled, jvm = _jvm_fields(F.col(w), content, fields)
+    df = df.withColumn(h, handled).withColumn(j, jvm)
+    df = df.withColumn(p, _python_part(F.when(~F.col(h), content), fields))
+    out = F.when(content.isNull(), F.lit(None).cast(part_schema(fields))).when(F.col(h), F.col(j)).otherwise(F.col(p))
+    return df.withColumn(name, out).drop(w, h, j, p)
 
 
 def decode_python_only(content: Column) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbiter.functions.replies import with_decoded
+from arbiter.functions.replies import ANSWER_PART, with_decoded
 from arbiter.schemas import REPLY_COLUMNS
 
 CALL_KEY = ("run_id", "record_index", "stage")
@@ -67,7 +67,7 @@ def distinct_replies(replies: DataFrame) -> DataFrame:
 
 def decoded_final_replies(replies: DataFrame) -> DataFrame:
     """Final replies with their strictly decoded content in ``decoded``."""
-    return with_decoded(final_replies(replies), F.col("content"), "decoded")
+    return with_decoded(final_replies(replies), F.col("content"), "decoded", ANSWER_PART)
 
 
 def answer_outcome(success: F.Column, content: F.Column, decoded: F.Column) -> F.Column:

@@ -102,14 +102,14 @@ def rejudge_agreement(replies: DataFrame) -> DataFrame:
     Windows are partitioned by (run, record), small groups spread evenly, and
     only the two latest object verdicts of each record are kept.
     """
-    from arbiter.functions.replies import with_decoded
+    from arbiter.functions.replies import VERDICT_PART, with_decoded
 
     judged = (
         replies.where(F.col("stage") == "judge")
         .dropDuplicates(["reply_id"])
         .where(F.col("success") & F.col("content").isNotNull())
     )
-    judged = with_decoded(judged, F.col("content"), "d").where(F.col("d.kind") == "object")
+    judged = with_decoded(judged, F.col("content"), "d", VERDICT_PART).where(F.col("d.kind") == "object")
     w = Window.partitionBy("run_id", "record_index").orderBy(
         F.desc("attempt"), F.desc("received_at"), F.desc("reply_id")
     )

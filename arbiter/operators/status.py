@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbiter.operators.records import LOADED_COLUMNS, SECTION_NAMES, taken_records, with_sections
-from arbiter.functions.replies import with_decoded
+from arbiter.functions.replies import ANSWER_PART, VERDICT_PART, with_decoded
 from arbiter.operators.replies import RECORD_KEY, answer_outcome, final_replies
 from arbiter.schemas import VERDICT_FIELDS
 
@@ -69,7 +69,8 @@ def decode_stages(df: DataFrame) -> DataFrame:
     it from adding a shuffle of the reply texts.
     """
     for s in STAGE_ALIASES.values():
-        df = with_decoded(df, F.col(f"{s}.content"), f"_{s}_decoded")
+        part = VERDICT_PART if s == "J" else ANSWER_PART
+        df = with_decoded(df, F.col(f"{s}.content"), f"_{s}_decoded", part)
         df = df.withColumn(s, F.col(s).withField("decoded", F.col(f"_{s}_decoded"))).drop(f"_{s}_decoded")
     return df
 

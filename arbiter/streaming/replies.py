@@ -64,7 +64,7 @@ def quarantine_replies(stream: DataFrame, valid_target: str, dead_target: str, c
     distinct = stream.select(*REPLY_COLUMNS).dropDuplicates(["reply_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        d = with_decoded(batch, F.col("content"), "_d")
+        d = with_decoded(batch, F.col("content"), "_d", ("valid", "error"))
         bad = F.col("success") & F.col("content").isNotNull() & ~F.col("_d.valid")
         message = F.when(F.col("stage") == "judge", F.concat(F.lit(JUDGE_ERROR_PREFIX), F.col("_d.error"))).otherwise(
             F.col("_d.error")

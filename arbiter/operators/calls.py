@@ -124,3 +124,32 @@ def reply_outcomes(outcomes: DataFrame) -> DataFrame:
         )
     u = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return u.groupBy("run_id", "stage", "outcome").agg(F.count(F.lit(1)).alias("n"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+FAILURE_RATES_SQL = """
+WITH d AS (SELECT DISTINCT reply_id, deployment_id, stage, success, content IS NULL AS empty FROM model_replies)
+SELECT d.deployment_id, m.deployment_name, d.stage, count(*) AS n_calls,
+       count(*) FILTER (WHERE NOT success) AS n_failed,
+       count(*) FILTER (WHERE success AND empty) AS n_no_content,
+       (count(*) FILTER (WHERE NOT success))::DOUBLE / count(*) AS failure_rate
+FROM d LEFT JOIN model_deployments m ON m.deployment_id = d.deployment_id
+GROUP BY d.deployment_id, m.deployment_name, d.stage
+"""
+
+DAILY_CALLS_SQL = """
+SELECT CAST(requested_at AS DATE) AS day, deployment_id, count(*) AS n_rows,
+       count(DISTINCT reply_id) AS n_calls, count(*) - count(DISTINCT reply_id) AS n_redelivered,
+       count(DISTINCT reply_id) FILTER (WHERE NOT success) AS n_failed,
+       count(DISTINCT reply_id) FILTER (WHERE date_diff('microsecond', requested_at, received_at) > 3600000000) AS n_late
+FROM model_replies GROUP BY 1, 2
+"""
+
+LATE_REPLIES_SQL = """
+WITH d AS (SELECT DISTINCT reply_id, run_id, record_index, stage, requested_at, received_at FROM model_replies),
+l AS (SELECT d.reply_id, d.run_id, d.record_index, d.stage,
+             date_diff('microsecond', d.requested_at, d.received_at) / 1e6 AS lag_seconds,
+             coalesce(r.ended_at < d.received_at, false) AS after_run_end
+      FROM d LEFT JOIN eval_runs r ON r.run_id = d.run_id)
+SELECT * FROM l WHERE lag_seconds > 3600 OR after_run_end
+"""

@@ -221,3 +221,80 @@ def approx_distinct_questions(records: DataFrame, lg_k: int = 14) -> DataFrame:
     )
     both = per_run.unionByName(overall)
     return both.select("run_id", "n_records", F.hll_sketch_estimate("sketch").alias("approx_distinct"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Plain-SQL statements of what some of these jobs return, over views named after the
+# tables; the tests compare the jobs with them.
+_WS_SQL = " || ".join(f"chr({ord(c)})" for c in text.WHITESPACE)
+_C_SQL = "coalesce(messages[1].content, '')"
+_QUESTION_SQL = (
+    "CASE WHEN len(messages) = 1 AND messages[1].content IS NOT NULL "
+    r"AND regexp_matches(messages[1].content, '(?s)Question:\n(.*?)\nAnswer') "
+    r"THEN trim(regexp_extract(messages[1].content, '(?s)Question:\n(.*?)\nAnswer', 1), " + _WS_SQL + ") END"
+)
+_INSTRUCTIONS_SQL = (
+    f"CASE WHEN instr({_C_SQL}, 'Question:') > 0 "
+    f"THEN trim(substring({_C_SQL}, 1, instr({_C_SQL}, 'Question:') - 1), {_WS_SQL}) ELSE '' END"
+)
+_FULL_MESSAGE_SQL = (
+    f"CASE WHEN instr({_C_SQL}, 'Question:') > 0 "
+    f"THEN trim(substring({_C_SQL}, instr({_C_SQL}, 'Question:')), {_WS_SQL}) ELSE '' END"
+)
+_CHUNKS_SQL = (
+    f"CASE WHEN instr({_C_SQL}, 'Relevant Information Chunks::') > 0 "
+    f"THEN trim(substring({_C_SQL}, instr({_C_SQL}, 'Relevant Information Chunks::') + 29), {_WS_SQL}) ELSE '' END"
+)
+_S0 = f"(instr({_C_SQL}, 'Answer from the finetuning:') - 1 + 27)"
+_E0 = (
+    f"(CASE WHEN instr({_C_SQL}, 'Relevant Information Chunks::') > 0 "
+    f"THEN instr({_C_SQL}, 'Relevant Information Chunks::') - 1 ELSE length({_C_SQL}) - 1 END)"
+)
+_PRIOR_SQL = (
+    f"CASE WHEN instr({_C_SQL}, 'Answer from the finetuning:') > 0 AND {_E0} > {_S0} "
+    f"THEN trim(substring({_C_SQL}, {_S0} + 1, {_E0} - {_S0}), {_WS_SQL}) ELSE '' END"
+)
+
+EXTRACT_QUESTION_SQL = f"SELECT run_id, record_index, {_QUESTION_SQL} AS question FROM prompt_records"
+EXTRACT_INSTRUCTIONS_SQL = f"SELECT run_id, record_index, {_INSTRUCTIONS_SQL} AS instructions FROM prompt_records"
+EXTRACT_FULL_MESSAGE_SQL = f"SELECT run_id, record_index, {_FULL_MESSAGE_SQL} AS full_message FROM prompt_records"
+EXTRACT_CONTEXT_CHUNKS_SQL = f"SELECT run_id, record_index, {_CHUNKS_SQL} AS context_chunks FROM prompt_records"
+EXTRACT_PRIOR_ANSWER_SQL = f"SELECT run_id, record_index, {_PRIOR_SQL} AS prior_answer FROM prompt_records"
+EXTRACT_REFERENCE_ANSWER_SQL = "SELECT run_id, record_index, reference_answer.answer AS reference_text FROM prompt_records"
+
+LIMITED_RECORDS_SQL = """
+SELECT p.run_id, p.record_index, p.record_id
+FROM prompt_records p JOIN eval_runs r ON r.run_id = p.run_id
+WHERE (r.max_records IS NULL OR r.max_records >= 0)
+  AND (r.max_records IS NULL OR r.max_records = 0 OR p.record_index < r.max_records)
+"""
+
+DUPLICATE_LINES_SQL = """
+SELECT run_id, min(record_index) AS first_record_index,
+       list(record_index ORDER BY record_index) AS record_indexes, count(*) AS n
+FROM prompt_records GROUP BY run_id, messages, reference_answer HAVING count(*) >= 2
+"""
+
+TOP_QUESTIONS_SQL = f"""
+WITH q AS (SELECT run_id, {_QUESTION_SQL} AS question FROM prompt_records),
+f AS (SELECT question, count(*) AS n, count(DISTINCT run_id) AS n_runs FROM q
+      WHERE question IS NOT NULL AND question <> '' GROUP BY question)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, question) AS INTEGER) AS rank, question, n, n_runs
+FROM f ORDER BY n DESC, question LIMIT 20
+"""
+
+SECTION_COVERAGE_SQL = f"""
+WITH s AS (
+  SELECT run_id, {_QUESTION_SQL} AS question, {_INSTRUCTIONS_SQL} AS instructions,
+         {_FULL_MESSAGE_SQL} AS full_message, {_CHUNKS_SQL} AS context_chunks,
+         {_PRIOR_SQL} AS prior_answer, reference_answer.answer AS reference_text
+  FROM prompt_records)
+SELECT run_id, count(*) AS n_records, count(question) AS n_question,
+       count(*) FILTER (WHERE instructions <> '') AS n_instructions,
+       count(*) FILTER (WHERE full_message <> '') AS n_full_message,
+       count(*) FILTER (WHERE prior_answer <> '') AS n_prior_answer,
+       count(*) FILTER (WHERE context_chunks <> '') AS n_context_chunks,
+       count(*) FILTER (WHERE reference_text IS NOT NULL AND reference_text <> '') AS n_reference,
+       avg(length(full_message))::DOUBLE AS mean_full_message_chars
+FROM s GROUP BY run_id
+"""

@@ -90,3 +90,16 @@ def judge_outcome(success: F.Column, content: F.Column, decoded: F.Column) -> F.
         .when(decoded.getField("kind") != "object", "not_object")
         .otherwise("ok")
     )
+
+
+# Reference SQL (DuckDB) of ``latest_replies``, over a view named ``model_replies``.
+FINAL_REPLIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM model_replies),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id, record_index, stage
+                                   ORDER BY attempt DESC, received_at DESC, reply_id DESC) AS rn,
+             count(*) OVER (PARTITION BY run_id, record_index, stage) AS n_attempts FROM d),
+c AS (SELECT reply_id, count(*) AS n_deliveries FROM model_replies GROUP BY reply_id)
+SELECT r.run_id, r.record_index, r.stage, r.reply_id, r.deployment_id, r.attempt, r.requested_at, r.received_at,
+       r.success, r.content, r.error, r.latency_ms, r.n_attempts, c.n_deliveries
+FROM r JOIN c ON c.reply_id = r.reply_id WHERE rn = 1
+"""

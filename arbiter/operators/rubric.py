@@ -128,3 +128,33 @@ def rejudge_agreement(replies: DataFrame) -> DataFrame:
         F.avg(F.abs(F.col("a.ref") - F.col("b.ref"))).alias("mean_abs_ref_diff"),
     )
 
+
+
+# Reference SQL (DuckDB) of ``rubric_score``.
+RUBRIC_SCORE_SQL = """
+WITH l AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, record_index, candidate
+                                              ORDER BY marked_at DESC, mark_id DESC) AS rn FROM rubric_marks)
+  WHERE rn = 1),
+h AS (
+  SELECT run_id, record_index, candidate,
+         CAST(floor(fidelity * 100.0 + 0.5) AS INTEGER) AS f, CAST(floor(accuracy * 100.0 + 0.5) AS INTEGER) AS a,
+         CAST(floor(coverage * 100.0 + 0.5) AS INTEGER) AS c, CAST(floor(clarity * 100.0 + 0.5) AS INTEGER) AS k,
+         coalesce(major_error, false) AS major, coalesce(missing_key_points, false) AS missing,
+         coalesce(minor_omission, false) AS minor, coalesce(complete, false) AS done
+  FROM l),
+v AS (
+  SELECT *, coalesce(f BETWEEN 0 AND 25 AND a BETWEEN 0 AND 25 AND c BETWEEN 0 AND 25 AND k BETWEEN 0 AND 25, false) AS valid
+  FROM h)
+SELECT run_id, record_index, candidate, valid,
+       CASE WHEN valid THEN [CASE WHEN f >= 24 THEN 4 WHEN f >= 19 THEN 3 WHEN f >= 11 THEN 2 ELSE 1 END,
+                             CASE WHEN a >= 24 THEN 4 WHEN a >= 19 THEN 3 WHEN a >= 11 THEN 2 ELSE 1 END,
+                             CASE WHEN c >= 24 THEN 4 WHEN c >= 19 THEN 3 WHEN c >= 11 THEN 2 ELSE 1 END,
+                             CASE WHEN k >= 24 THEN 4 WHEN k >= 19 THEN 3 WHEN k >= 11 THEN 2 ELSE 1 END] END AS bands,
+       CASE WHEN valid THEN CAST(least(f + a + c + k,
+                                       CASE WHEN major THEN 20 ELSE 100 END,
+                                       CASE WHEN missing THEN 50 ELSE 100 END,
+                                       CASE WHEN minor THEN 80 ELSE 100 END,
+                                       CASE WHEN done THEN 100 ELSE 89 END) AS DOUBLE) / 100 END AS score
+FROM v
+"""

@@ -30,3 +30,22 @@ def validate_runs(runs: DataFrame, deployments: DataFrame) -> DataFrame:
     return out.where(F.size("issues") > 0).withColumn(
         "rejected", F.array_contains("issues", "negative_limit") | F.array_contains("issues", "unknown_deployment")
     )
+
+
+# Reference SQL (DuckDB) of ``validate_runs``.
+RUN_CHECKS_SQL = """
+WITH c AS (
+  SELECT r.run_id, list_filter([
+      CASE WHEN r.max_records < 0 THEN 'negative_limit' END,
+      CASE WHEN r.ended_at IS NULL THEN 'not_ended' END,
+      CASE WHEN r.ended_at < r.started_at THEN 'ends_before_start' END,
+      CASE WHEN f.role IS NULL OR p.role IS NULL OR j.role IS NULL THEN 'unknown_deployment' END,
+      CASE WHEN f.role IS DISTINCT FROM 'fine_tuned' THEN 'ft_role_mismatch' END,
+      CASE WHEN p.role IS DISTINCT FROM 'base' THEN 'pv_role_mismatch' END], lambda x: x IS NOT NULL) AS issues
+  FROM eval_runs r
+  LEFT JOIN model_deployments f ON f.deployment_id = r.ft_deployment_id
+  LEFT JOIN model_deployments p ON p.deployment_id = r.pv_deployment_id
+  LEFT JOIN model_deployments j ON j.deployment_id = r.judge_deployment_id)
+SELECT run_id, issues, list_contains(issues, 'negative_limit') OR list_contains(issues, 'unknown_deployment') AS rejected
+FROM c WHERE len(issues) > 0
+"""

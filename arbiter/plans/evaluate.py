@@ -13,7 +13,10 @@ record even though Spark may evaluate a plan more than once:
    record), the dead letters and the run metrics.
 
 Stored stages live in a folder below ``spark.checkpoint.dir`` (or one the caller
-names); a lost executor loses no stage.
+names); a lost executor loses no stage. The Parquet tables are not partitioned by
+run: a store may hold millions of runs, and one folder per run would drown the
+file system in small files. Per-run folders exist only in the CSV/JSON export
+(``arbiter.sources.results``).
 """
 
 from __future__ import annotations
@@ -71,11 +74,11 @@ def evaluate(
 
     calls = answers.unionByName(judged)
     # Decoding and status are computed once and stored; every output reads the stored copy.
-    outcomes = store(status.outcomes_from_results(taken, calls), f"{folder}/outcomes", ("run_id",))
-    scores = store(status.scores(outcomes), f"{folder}/scores", ("run_id",))
-    answers_table = store(answers_with_nested(outcomes), f"{folder}/answers", ("run_id",))
-    dead = store(status.dead_letters(outcomes), f"{folder}/bad_responses", ("run_id",))
-    statuses = store(status.record_status(outcomes), f"{folder}/statuses", ("run_id",))
+    outcomes = store(status.outcomes_from_results(taken, calls), f"{folder}/outcomes")
+    scores = store(status.scores(outcomes), f"{folder}/scores")
+    answers_table = store(answers_with_nested(outcomes), f"{folder}/answers")
+    dead = store(status.dead_letters(outcomes), f"{folder}/bad_responses")
+    statuses = store(status.record_status(outcomes), f"{folder}/statuses")
     metrics = store(status.run_summary(tables.runs, statuses), f"{folder}/metrics")
     per_record = calls.where(F.col("success").isNotNull()).groupBy("run_id", "record_index").agg(
         F.count(F.lit(1)).alias("n_calls")

@@ -6,11 +6,16 @@ and returns a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbiter.operators import calls, distributions, inference, records, replies, reports, rubric, status
-from arbiter.schemas import VERDICT_FIELDS
+from arbiter.config import fresh_folder
+from arbiter.schemas import DEAD_LETTERS, VERDICT_FIELDS
+
+log = logging.getLogger(__name__)
 from arbiter.tables import TABLE_NAMES, EvalTables, read_tables
 
 
@@ -56,7 +61,10 @@ def load_records(spark, folder):
 
 
 def limit_records(spark, folder):
+    """Records kept under each run's limit; runs refused for a negative limit are logged."""
     t = _t(spark, folder)
+    for r in records.rejected_runs(t.runs).collect():
+        log.warning("run %s rejected: negative record limit %s", r.run_id, r.max_records)
     return records.limit_records(t.runs, t.records)
 
 
@@ -81,7 +89,12 @@ def lookup_record(spark, folder, run_id: int | None = None, record_index: int |
 
 
 def validate_records(spark, folder):
-    return records.validate_records(_t(spark, folder).records)
+    """Layout problems of every record; quarantined records go to a side table below storage."""
+    t = _t(spark, folder)
+    checks = records.validate_records(t.records)
+    side = fresh_folder(spark, "quarantined-records")
+    records.quarantine(t.records, checks, side)
+    return checks
 
 
 def duplicate_records(spark, folder):
@@ -126,7 +139,10 @@ def parse_verdict(spark, folder):
 
 
 def dead_letter(spark, folder):
-    return status.dead_letters(_outcomes(_t(spark, folder)))
+    """Dead letters of both stages, written to a quarantine table and read back from it."""
+    target = fresh_folder(spark, "dead-letters")
+    status.dead_letters(_outcomes(_t(spark, folder))).write.parquet(target)
+    return spark.read.schema(DEAD_LETTERS).parquet(target).select(*[f.name for f in DEAD_LETTERS.fields])
 
 
 def attach_answers(spark, folder):
@@ -270,7 +286,8 @@ def _taken_sections(t: EvalTables) -> DataFrame:
 
 def build_chat_request(spark, folder):
     t = _t(spark, folder)
-    return inference.chat_requests(t.runs, _taken_sections(t), t.deployments)
+    requests = inference.chat_requests(t.runs, _taken_sections(t), t.deployments)
+    return requests.select("run_id", "record_index", "stage", "model", "messages", "max_completion_tokens")
 
 
 def generate(spark, folder):

@@ -218,8 +218,10 @@ def approx_distinct_questions(records: DataFrame, lg_k: int = 14) -> DataFrame:
     exact (small) mode the estimate equals the true count.
     """
     q = questions(records)
+    # The sketch skips empty strings; a fixed prefix keeps '' countable and values distinct.
+    key = F.concat(F.lit("q:"), F.col("question"))
     per_run = q.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_records"), F.hll_sketch_agg("question", lg_k).alias("sketch")
+        F.count(F.lit(1)).alias("n_records"), F.hll_sketch_agg(key, lg_k).alias("sketch")
     )
     overall = per_run.agg(
         F.lit(None).cast("bigint").alias("run_id"),

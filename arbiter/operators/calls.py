@@ -126,6 +126,28 @@ def reply_outcomes(outcomes: DataFrame) -> DataFrame:
     return u.groupBy("run_id", "stage", "outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
+def run_throughput(replies: DataFrame) -> DataFrame:
+    """Per run: distinct calls, the span from first request to last arrival, calls and records
+    per minute over that span, and the share of calls that failed."""
+    d = distinct_replies(replies)
+    per_run = d.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count_if(~F.col("success")).alias("n_failed"),
+        F.min("requested_at").alias("first_request"),
+        F.max("received_at").alias("last_arrival"),
+    )
+    records = d.select("run_id", "record_index").distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("n_records"))
+    j = per_run.join(records, "run_id", "inner")
+    minutes = F.timestamp_diff("MICROSECOND", F.col("first_request"), F.col("last_arrival")) / F.lit(60e6)
+    return j.select(
+        "run_id", "n_records", "n_calls", "first_request", "last_arrival",
+        minutes.alias("span_minutes"),
+        F.try_divide(F.col("n_calls").cast("double"), minutes).alias("calls_per_minute"),
+        F.try_divide(F.col("n_records").cast("double"), minutes).alias("records_per_minute"),
+        (F.col("n_failed") / F.col("n_calls")).alias("error_rate"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 FAILURE_RATES_SQL = """
 WITH d AS (SELECT DISTINCT reply_id, deployment_id, stage, success, content IS NULL AS empty FROM model_replies)
@@ -153,3 +175,18 @@ l AS (SELECT d.reply_id, d.run_id, d.record_index, d.stage,
       FROM d LEFT JOIN eval_runs r ON r.run_id = d.run_id)
 SELECT * FROM l WHERE lag_seconds > 3600 OR after_run_end
 """
+
+RUN_THROUGHPUT_SQL = """
+WITH d AS (SELECT DISTINCT reply_id, run_id, record_index, success, requested_at, received_at FROM model_replies),
+g AS (SELECT run_id, count(DISTINCT record_index) AS n_records, count(*) AS n_calls,
+             count(*) FILTER (WHERE NOT success) AS n_failed,
+             min(requested_at) AS first_request, max(received_at) AS last_arrival FROM d GROUP BY run_id)
+SELECT run_id, n_records, n_calls, first_request, last_arrival,
+       date_diff('microsecond', first_request, last_arrival) / 60e6 AS span_minutes,
+       CASE WHEN date_diff('microsecond', first_request, last_arrival) = 0 THEN NULL
+            ELSE n_calls / (date_diff('microsecond', first_request, last_arrival) / 60e6) END AS calls_per_minute,
+       CASE WHEN date_diff('microsecond', first_request, last_arrival) = 0 THEN NULL
+            ELSE n_records / (date_diff('microsecond', first_request, last_arrival) / 60e6) END AS records_per_minute,
+       n_failed / n_calls AS error_rate
+FROM g
+"""

@@ -285,3 +285,30 @@ def table_shape(tables: dict) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def length_score_correlation(outcomes: DataFrame) -> DataFrame:
+    """Verbosity check per run and answering model: does a longer answer get a higher score?
+
+    Over records whose status is ok: Pearson correlation between the answer's length
+    in characters and the judge's score for it, with the mean score of answers above
+    and at or below the run's median length for that model.
+    """
+    ok = outcomes.where(F.col("status") == "ok")
+    items = F.array(
+        F.struct(F.lit("base_answer").alias("candidate"), F.length("B.decoded.answer").alias("chars"),
+                 F.col("J.decoded.base_answer_score").alias("score")),
+        F.struct(F.lit("fine_tuned_answer").alias("candidate"), F.length("F.decoded.answer").alias("chars"),
+                 F.col("J.decoded.fine_tuned_answer_score").alias("score")),
+    )
+    long = ok.select("run_id", F.inline(items)).where(F.col("chars").isNotNull() & F.col("score").isNotNull())
+    med = long.groupBy("run_id", "candidate").agg(F.percentile_approx("chars", 0.5, 10000).alias("median_chars"))
+    j = long.join(med, ["run_id", "candidate"], "inner")
+    longer = F.col("chars") > F.col("median_chars")
+    return j.groupBy("run_id", "candidate").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first("median_chars").cast("bigint").alias("median_chars"),
+        F.corr(F.col("chars").cast("double"), F.col("score")).alias("corr_chars_score"),
+        F.avg(F.when(longer, F.col("score"))).alias("mean_score_longer"),
+        F.avg(F.when(~longer, F.col("score"))).alias("mean_score_shorter"),
+    )

@@ -363,4 +363,12 @@ def call_budget_check(spark, folder):
     return calls.call_budget_check(t.replies, t.records)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F", "annotations")]
+
+# ------------------------------------------------------------------ added reports
+def run_throughput(spark, folder):
+    t = _t(spark, folder)
+    return calls.run_throughput(t.replies)
+
+
+def length_score_correlation(spark, folder):
+    return reports.length_score_correlation(_outcomes(_t(spark, folder)))

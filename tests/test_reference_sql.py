@@ -27,6 +27,7 @@ CASES = {
     "late_replies": calls.LATE_REPLIES_SQL,
     "validate_runs": runs.RUN_CHECKS_SQL,
     "rubric_score": rubric.RUBRIC_SCORE_SQL,
+    "run_throughput": calls.RUN_THROUGHPUT_SQL,
 }
 
 

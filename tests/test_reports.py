@@ -124,3 +124,39 @@ def test_global_rank_dense(spark):
     want = sorted(((r.g, r.id) for r in ranked), key=lambda t: (-t[0], t[1]))
     assert [(r.g, r.id) for r in sorted(ranked, key=lambda r: r.rank)] == want
     assert sorted(r.rank for r in ranked) == list(range(1, 1001))
+
+
+def test_length_score_correlation_matches_pandas(spark, data_dir):
+    import json
+
+    from arbiter.operators import status
+    from arbiter.tables import read_tables
+
+    folder = f"{data_dir}/odd"
+    t = read_tables(spark, folder)
+    got = {(r.run_id, r.candidate): r for r in reports.length_score_correlation(
+        status.record_outcomes(t.runs, t.records, t.replies)).collect()}
+    ev = Evaluation(folder)
+    rows = []
+    for key, s in ev.status.items():
+        if s != "ok":
+            continue
+        for stage, cand, col in (("fine_tuned", "fine_tuned_answer", "fine_tuned_answer_score"),
+                                 ("base", "base_answer", "base_answer_score")):
+            a = json.loads(ev.final[key + (stage,)]["content"])["answer"]
+            text = a if a is None or isinstance(a, str) else json.dumps(a, ensure_ascii=False, separators=(",", ":"))
+            score = ev.scores[key][col]
+            if text is not None and score is not None:
+                rows.append((key[0], cand, len(text), score))
+    pdf = pd.DataFrame(rows, columns=["run_id", "candidate", "chars", "score"])
+    assert len(got) == pdf.groupby(["run_id", "candidate"]).ngroups
+    for (run, cand), g in pdf.groupby(["run_id", "candidate"]):
+        r = got[(run, cand)]
+        v = np.sort(g["chars"].to_numpy())
+        med = v[math.ceil(0.5 * len(v)) - 1]
+        assert r.n == len(g) and r.median_chars == med
+        longer = g[g.chars > med]["score"]
+        assert close(r.mean_score_longer, longer.mean() if len(longer) else None)
+        corr = g["chars"].astype(float).corr(g["score"]) if len(g) > 1 else None
+        if corr is not None and not math.isnan(corr):
+            assert close(r.corr_chars_score, corr, 1e-9)

@@ -61,14 +61,14 @@ def stage_results(results: DataFrame) -> DataFrame:
     )
 
 
-def decode_stages(df: DataFrame) -> DataFrame:
-    """Add ``decoded`` to each of the F, B and J structs.
+def decode_stages(df: DataFrame, stages: tuple = ("F", "B", "J")) -> DataFrame:
+    """Add ``decoded`` to each of the given stage structs (F, B, J).
 
     Decoding runs after the join with the records: the Python fallback of the
     decoder does not report its output partitioning, and placing it last keeps
     it from adding a shuffle of the reply texts.
     """
-    for s in STAGE_ALIASES.values():
+    for s in stages:
         part = VERDICT_PART if s == "J" else ANSWER_PART
         df = with_decoded(df, F.col(f"{s}.content"), f"_{s}_decoded", part)
         df = df.withColumn(s, F.col(s).withField("decoded", F.col(f"_{s}_decoded"))).drop(f"_{s}_decoded")
@@ -114,6 +114,22 @@ def outcomes_from_results(taken: DataFrame, results: DataFrame) -> DataFrame:
     return decode_stages(joined).withColumn("status", status_expr())
 
 
+def answer_outcomes(taken: DataFrame, answers: DataFrame) -> DataFrame:
+    """Taken records with their decoded fine-tuned and base results (F, B), before any judging."""
+    per = stage_results(answers).select(*RECORD_KEY, "F", "B")
+    return decode_stages(taken.join(per, list(RECORD_KEY), "left"), ("F", "B"))
+
+
+def with_judge_results(outcomes: DataFrame, judged: DataFrame) -> DataFrame:
+    """Outcomes whose answers are already decoded, completed with the judge stage's results.
+
+    Only the judge replies are decoded here, so answer replies are never decoded twice.
+    """
+    j = stage_results(judged).select(*RECORD_KEY, "J")
+    joined = outcomes.drop("J", "status").join(j, list(RECORD_KEY), "left")
+    return decode_stages(joined, ("J",)).withColumn("status", status_expr())
+
+
 def record_outcomes(runs: DataFrame, records: DataFrame, replies: DataFrame) -> DataFrame:
     """Every taken record with its final F/B/J replies and its ``status``.
 

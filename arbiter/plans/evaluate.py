@@ -67,14 +67,14 @@ def evaluate(
     answer_requests = inference.chat_requests(tables.runs, taken, tables.deployments, max_completion_tokens)
     answers = store(inference.generate(answer_requests, backend), f"{folder}/stages/answers")
 
-    first = status.outcomes_from_results(taken, answers)
+    # Answers are decoded once, stored, and reused for the judge inputs and the final status.
+    first = store(status.answer_outcomes(taken, answers), f"{folder}/answer_outcomes")
     judge_in = status.judge_inputs(first, separator, ready=status.answers_parsed())
     judge_requests = inference.judge_requests(tables.runs, judge_in, tables.deployments, max_completion_tokens)
     judged = store(inference.generate(judge_requests, backend), f"{folder}/stages/judge")
 
     calls = answers.unionByName(judged)
-    # Decoding and status are computed once and stored; every output reads the stored copy.
-    outcomes = store(status.outcomes_from_results(taken, calls), f"{folder}/outcomes")
+    outcomes = store(status.with_judge_results(first, judged), f"{folder}/outcomes")
     scores = store(status.scores(outcomes), f"{folder}/scores")
     answers_table = store(answers_with_nested(outcomes), f"{folder}/answers")
     dead = store(status.dead_letters(outcomes), f"{folder}/bad_responses")

@@ -21,7 +21,6 @@ in place.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arbiter.operators import records, status
 from arbiter.operators.replies import final_replies

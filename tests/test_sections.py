@@ -1,7 +1,6 @@
 """Prompt sections: hand-worked cases and every record of the odd tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from arbiter.operators import records as rec
 from arbiter.tables import read_tables

@@ -62,11 +62,11 @@ def write_scores_csv(scores: DataFrame, root: str, one_file_per_run: bool = True
 
 
 def answers_for_export(answers: DataFrame) -> DataFrame:
-    """Nested columns as JSON text, ready for a flat file."""
+    """Nested columns as JSON text (NULL fields written as null), ready for a flat file."""
     return answers.select(
         "run_id", "record_index",
-        F.to_json("messages").alias("messages_json"),
-        F.to_json("reference_answer").alias("reference_answer_json"),
+        F.to_json("messages", {"ignoreNullFields": "false"}).alias("messages_json"),
+        F.to_json("reference_answer", {"ignoreNullFields": "false"}).alias("reference_answer_json"),
         "question", "instructions", "full_message", "context_chunks", "prior_answer", "reference_text",
         "fine_tuned_answer", "base_answer",
     )

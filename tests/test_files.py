@@ -117,3 +117,30 @@ def test_run_catalog(spark, scratch):
     got = sorted(tuple(r) for r in results.run_catalog(spark, root).collect())
     assert got == [("Test_Results", "df_with_answers.csv", 0), ("results_1", "answer_scores.csv", 2),
                    ("results_1", "bad_responses.json", 3)]
+
+
+def test_answers_csv_and_run_artifacts(spark, data_dir):
+    from arbiter.operators import status
+    from arbiter.plans import artifacts
+    from arbiter.tables import read_tables
+
+    folder = f"{data_dir}/odd"
+    t = read_tables(spark, folder)
+    o = status.record_outcomes(t.runs, t.records, t.replies)
+    back = {(r.run_id, r.record_index): r for r in artifacts.sink_answers_csv(spark, folder).collect()}
+    source = artifacts.answers_with_nested(o).collect()
+    assert len(back) == len(source)
+    text_cols = ["question", "instructions", "full_message", "context_chunks", "prior_answer", "reference_text",
+                 "fine_tuned_answer", "base_answer"]
+    for r in source:
+        b = back[(r.run_id, r.record_index)]
+        for c in text_cols:
+            assert b[c] == (None if r[c] == "" else r[c]), c
+        msgs = None if r.messages is None else [m.asDict() for m in r.messages]
+        assert (json.loads(b.messages_json) if b.messages_json is not None else None) == msgs
+        ref = None if r.reference_answer is None else r.reference_answer.asDict()
+        assert (json.loads(b.reference_answer_json) if b.reference_answer_json is not None else None) == ref
+    counts = {(r.run_id, r.artifact): r.n_rows for r in artifacts.save_run_results_job(spark, folder).collect()}
+    per_run = lambda df: {r.run_id: r["count"] for r in df.groupBy("run_id").count().collect()}
+    for kind, df in (("scores", status.scores(o)), ("answers", status.attach_answers(o)), ("bad_responses", status.dead_letters(o))):
+        assert {k[0]: v for k, v in counts.items() if k[1] == kind} == per_run(df)

@@ -172,7 +172,7 @@ def validate_records(records: DataFrame) -> DataFrame:
 def quarantine(records: DataFrame, checks: DataFrame, side_table: str) -> DataFrame:
     """Write quarantined records with their reasons to ``side_table``; return the others unchanged."""
     bad = checks.where("quarantined").select("run_id", "record_index", "reasons")
-    records.join(bad, ["run_id", "record_index"], "inner").write.mode("overwrite").parquet(side_table)
+    records.join(bad, ["run_id", "record_index"], "inner").write.mode("errorifexists").parquet(side_table)
     return records.join(bad.select("run_id", "record_index"), ["run_id", "record_index"], "left_anti")
 
 

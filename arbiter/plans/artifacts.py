@@ -2,7 +2,8 @@
 
 ``scores`` (CSV with a header), ``answers`` (CSV, nested columns as JSON text)
 and ``bad_responses`` (JSON) are written per run below one root. Runs without
-verdicts or without dead letters get no scores or bad-response files.
+verdicts or without dead letters get no scores or bad-response files. Saving
+again writes a new version; nothing stored is deleted.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from arbiter.config import fresh_folder
 from arbiter.operators import status
 from arbiter.sources import results
+from arbiter.storage import committed, next_version
 from arbiter.tables import read_tables
 
 ARTIFACTS = ("scores", "answers", "bad_responses")
@@ -26,21 +28,39 @@ def answers_with_nested(outcomes: DataFrame) -> DataFrame:
 
 
 def save_run_results(spark: SparkSession, outcomes: DataFrame, root: str) -> DataFrame:
-    """Write the three artifacts below ``root/<artifact>/run_id=<id>/`` and count rows read back."""
-    results.write_scores_csv(status.scores(outcomes), f"{root}/scores")
-    results.write_answers_csv(answers_with_nested(outcomes), f"{root}/answers")
-    results.write_bad_responses(status.dead_letters(outcomes), f"{root}/bad_responses")
-    scores, _ = results.read_scores_csv(spark, f"{root}/scores")
-    answers = spark.read.options(**results.CSV_READ).csv(f"{root}/answers")
-    bad = results.read_bad_responses(spark, f"{root}/bad_responses")
+    """Write the three artifacts of every run as a new version below ``root``; count rows read back.
+
+    Each save goes to ``<root>/version=<n>/<artifact>/run_id=<id>/`` with ``n`` one more
+    than any earlier version, and ends by writing ``manifest`` (the returned counts),
+    which marks the version complete. A rerun therefore replaces every run's results
+    - readers take the newest complete version (``current_results``) - while nothing
+    stored earlier is deleted.
+    """
+    base = f"{root.rstrip('/')}/version={next_version(spark, root, 'version')}"
+    results.write_scores_csv(status.scores(outcomes), f"{base}/scores")
+    results.write_answers_csv(answers_with_nested(outcomes), f"{base}/answers")
+    results.write_bad_responses(status.dead_letters(outcomes), f"{base}/bad_responses")
+    scores, _ = results.read_scores_csv(spark, f"{base}/scores")
+    answers = spark.read.options(**results.CSV_READ).csv(f"{base}/answers")
+    bad = results.read_bad_responses(spark, f"{base}/bad_responses")
     parts = [
         scores.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("artifact", F.lit("scores")),
         answers.groupBy(F.col("run_id").cast("bigint").alias("run_id")).agg(F.count(F.lit(1)).alias("n_rows"))
         .withColumn("artifact", F.lit("answers")),
         bad.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("artifact", F.lit("bad_responses")),
     ]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select("run_id", "artifact", "n_rows")
+    counts = parts[0].unionByName(parts[1]).unionByName(parts[2]).select("run_id", "artifact", "n_rows")
+    counts.write.mode("errorifexists").parquet(f"{base}/manifest")
+    return spark.read.parquet(f"{base}/manifest")
+
+
+def current_results(spark: SparkSession, root: str) -> str | None:
+    """The newest complete version folder below ``root``, or None."""
+    for n in range(next_version(spark, root, "version") - 1, -1, -1):
+        path = f"{root.rstrip('/')}/version={n}"
+        if committed(spark, f"{path}/manifest"):
+            return path
+    return None
 
 
 def _outcomes(spark: SparkSession, folder: str) -> DataFrame:

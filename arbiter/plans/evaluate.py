@@ -44,8 +44,11 @@ class EvaluationOutput:
 
 
 def store(df: DataFrame, path: str, partition_by: tuple = ()) -> DataFrame:
-    """Write ``df`` once as Parquet and continue from the stored copy."""
-    w = df.write.mode("overwrite")
+    """Write ``df`` once as Parquet to a new ``path`` and continue from the stored copy.
+
+    The write fails if ``path`` exists: a stored stage is never replaced.
+    """
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -124,7 +124,7 @@ def retry_failed_calls(spark: SparkSession, runs: DataFrame, records_df: DataFra
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -11,7 +11,9 @@ A merge appends the batch's new replies, re-evaluates only the records the
 batch touches (from all their stored replies, so the latest final reply wins
 whatever the arrival order), and writes the next snapshot: untouched rows are
 kept, touched records are replaced by their new verdict or removed when they
-are no longer ``ok``. Merging the same batch again changes nothing.
+are no longer ``ok``. Merging the same batch again changes nothing. Nothing stored is
+ever deleted: every merge adds a new snapshot, and readers take the newest
+committed one.
 
 Parquet has no MERGE statement, so each snapshot is written whole; with a
 table format that has one (Delta Lake, Iceberg) the same keyed merge applies
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arbiter.operators import records, status
 from arbiter.operators.replies import final_replies
 from arbiter.schemas import REPLIES, REPLY_COLUMNS, SCORES
-from arbiter.storage import committed_versions, exists
+from arbiter.storage import committed_versions, exists, next_version
 
 KEY = ["run_id", "record_index"]
 
@@ -66,5 +68,6 @@ class ScoresStore:
         updated = status.scores(outcomes)
         kept = self.scores().join(touched, KEY, "left_anti")
         nxt = kept.unionByName(updated).select(*[f.name for f in SCORES.fields])
-        self.version += 1
-        nxt.write.mode("overwrite").parquet(f"{self.folder}/scores/v={self.version}")
+        version = next_version(self.spark, f"{self.folder}/scores", "v")
+        nxt.write.mode("errorifexists").parquet(f"{self.folder}/scores/v={version}")
+        self.version = version

@@ -7,9 +7,8 @@ NULL, as the results viewer has always read them. Multi-line CSV cannot be
 split for reading, so CSV is the export format; the Parquet tables written by
 the evaluation are the working copy.
 
-Each artifact is one dataset partitioned by ``run_id`` (``<root>/run_id=<id>/``);
-a rerun replaces the partitions of the runs it writes (dynamic partition
-overwrite) and never appends to them.
+Each artifact is one dataset partitioned by ``run_id`` (``<root>/run_id=<id>/``),
+written to a folder that must not exist yet; nothing already stored is replaced.
 """
 
 from __future__ import annotations
@@ -44,7 +43,7 @@ BAD_RESPONSE_FILE = T.StructType([f for f in DEAD_LETTERS.fields if f.name != "r
 def _per_run_writer(df: DataFrame, one_file_per_run: bool):
     if one_file_per_run:
         df = df.repartition("run_id")
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
+    return df.write.mode("errorifexists").partitionBy("run_id")
 
 
 def write_csv(df: DataFrame, root: str, one_file_per_run: bool = True) -> None:

@@ -26,6 +26,26 @@ def committed_versions(spark: SparkSession, folder: str, prefix: str) -> list[in
     return sorted(out)
 
 
+def next_version(spark: SparkSession, folder: str, prefix: str) -> int:
+    """One more than the highest ``<prefix>=<n>`` sub-folder of ``folder``, committed or not."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return 0
+    seen = [-1]
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            tail = name.split("=", 1)[1]
+            if tail.isdigit():
+                seen.append(int(tail))
+    return max(seen) + 1
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

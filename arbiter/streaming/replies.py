@@ -10,7 +10,7 @@ without losing or repeating a reply:
   exactly once. No watermark is set, because a redelivery may come at any time
   and no late row may be dropped; the state holds one key per reply.
 * ``quarantine_replies``: valid replies and dead letters written to two tables
-  per micro-batch; a replayed micro-batch overwrites its own output folder.
+  per micro-batch; a replayed micro-batch whose output is committed is skipped.
 * ``track_progress``: per-run counts kept current through per-record state
   (``applyInPandasWithState``), whose small per-batch increments update a
   per-run table.
@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from arbiter.functions.replies import with_decoded
 from arbiter.operators.status import JUDGE_ERROR_PREFIX
 from arbiter.schemas import REPLIES, REPLY_COLUMNS
-from arbiter.storage import committed_versions
+from arbiter.storage import committed, committed_versions
 from arbiter.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -46,6 +46,18 @@ def read_reply_stream(spark: SparkSession, source: str, files_per_batch: int = 1
     )
 
 
+def write_batch_once(df: DataFrame, path: str) -> None:
+    """Write one micro-batch's output; a replayed batch whose output is committed is skipped.
+
+    A replay after a failed attempt appends into the attempt's folder, which holds
+    no committed data files (Spark moves files in only when a write commits).
+    """
+    spark = df.sparkSession
+    if committed(spark, path):
+        return
+    df.write.mode("append").parquet(path)
+
+
 def _run(writer, checkpoint: str) -> None:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -70,10 +82,9 @@ def quarantine_replies(stream: DataFrame, valid_target: str, dead_target: str, c
             F.col("_d.error")
         )
         d = d.withColumn("_bad", F.coalesce(bad, F.lit(False)))
-        d.where("_bad").select("reply_id", "run_id", "record_index", "stage", "content", message.alias("error")).write.mode(
-            "overwrite"
-        ).parquet(f"{dead_target}/batch={batch_id}")
-        d.where(~F.col("_bad")).select(*REPLY_COLUMNS).write.mode("overwrite").parquet(f"{valid_target}/batch={batch_id}")
+        dead = d.where("_bad").select("reply_id", "run_id", "record_index", "stage", "content", message.alias("error"))
+        write_batch_once(dead, f"{dead_target}/batch={batch_id}")
+        write_batch_once(d.where(~F.col("_bad")).select(*REPLY_COLUMNS), f"{valid_target}/batch={batch_id}")
 
     _run(distinct.writeStream.foreachBatch(write_batch), checkpoint)
 
@@ -167,7 +178,7 @@ def track_progress(stream: DataFrame, target: str, checkpoint: str) -> None:
             (F.coalesce("n_judged", F.lit(0)) + F.coalesce("j", F.lit(0))).alias("n_judged"),
             F.greatest("last_received_at", "t").alias("last_received_at"),
         )
-        merged.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        write_batch_once(merged, f"{target}/batch={batch_id}")
 
     _run(deltas.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
 

@@ -23,6 +23,7 @@ def test_distinct_questions(spark, data_dir, name):
 
 
 def test_distinct_counts_empty_question(spark):
+    # The prompts are made up for the test.
     df = spark.createDataFrame(
         [(1, 1, 0, [{"role": "u", "content": "Question:\n\nAnswer"}], None),
          (2, 1, 1, [{"role": "u", "content": "Question:\nWhy?\nAnswer"}], None),

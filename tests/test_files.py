@@ -30,6 +30,7 @@ def test_scores_csv_round_trip(spark, scratch):
 
 
 def test_unreadable_scores_files_are_skipped(spark, scratch):
+    # The broken and partial score files below are made up for the test.
     df = spark.createDataFrame([(1, 0, "base_answer", 0.5, 0.5, 0.5, "r", "b", "f")], SCORES)
     results.write_scores_csv(df, f"{scratch}/s")
     os.makedirs(f"{scratch}/s/run_id=2")
@@ -48,6 +49,7 @@ def test_unreadable_scores_files_are_skipped(spark, scratch):
 
 
 def test_bad_responses_round_trip(spark, scratch):
+    # Made-up dead letters: raw reply text with quotes, backslashes, newlines and non-ASCII.
     rows = [(1, 3, "Expecting value: line 1 column 1 (char 0)", "", '{"answer": "a"}', None),
             (1, 9, "Evaluation JSON error: Extra data", None, None, '{"a":1} "tail"\n\\'),
             (2, 0, None, "ünï\ncode", "x", None)]
@@ -68,6 +70,7 @@ def test_bad_responses_as_arrays(spark, scratch):
 
 
 def test_positions_under_many_splits(spark, scratch):
+    # The chat records are made up for the test.
     os.makedirs(f"{scratch}/rec")
     lines = []
     for i in range(4000):
@@ -93,6 +96,7 @@ def test_positions_under_many_splits(spark, scratch):
 
 
 def test_malformed_line_fails(spark, scratch):
+    # A deliberately truncated record, made up for the test.
     os.makedirs(f"{scratch}/bad_rec")
     with open(f"{scratch}/bad_rec/1.jsonl", "w") as f:
         f.write('{"messages": []}\n{"messages": [\n')

@@ -8,6 +8,7 @@ from tests.brute import sections
 from tests.helpers import rows_of
 
 A, K = "Answer from the finetuning:", "Relevant Information Chunks::"
+# The prompts below are made up for the tests.
 X1 = f"Hi.\nQuestion:\nWhy?\n{A}\nOld.\n{K}\nFact."
 CASES = [
     ("normal", [X1], "Why?", "Hi.", "Old.", "Fact."),

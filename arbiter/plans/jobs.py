@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbiter.operators import calls, distributions, inference, records, replies, reports, rubric, status
-from arbiter.config import fresh_folder
+from arbiter.config import fresh_folder, storage_root
 from arbiter.schemas import DEAD_LETTERS, VERDICT_FIELDS
 
 log = logging.getLogger(__name__)
@@ -23,12 +23,27 @@ def _t(spark: SparkSession, folder: str) -> EvalTables:
     return read_tables(spark, folder)
 
 
-def _outcomes(t: EvalTables) -> DataFrame:
-    return status.record_outcomes(t.runs, t.records, t.replies)
+def _outcomes(t: EvalTables, shared: bool = False) -> DataFrame:
+    o = status.record_outcomes(t.runs, t.records, t.replies)
+    return materialize(o) if shared else o
 
 
-def _scores(t: EvalTables) -> DataFrame:
-    return status.scores(_outcomes(t))
+def _scores(t: EvalTables, shared: bool = False) -> DataFrame:
+    s = status.scores(_outcomes(t))
+    return materialize(s) if shared else s
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Store ``df`` once in the checkpoint folder for reports that read it several times.
+
+    The evaluation's decoding step is kept as an optimizer boundary, which also
+    stops Spark from sharing identical sub-plans; without this, every reference
+    would recompute the evaluation.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(storage_root(df.sparkSession))
+    return df.checkpoint(eager=True)
 
 
 # ------------------------------------------------------------------ records
@@ -205,14 +220,16 @@ def error_breakdown(spark, folder):
 
 def results_report(spark, folder):
     t = _t(spark, folder)
-    o = _outcomes(t)
-    taken_runs = o.select("run_id").distinct()
-    return reports.results_report(taken_runs, status.scores(o), status.dead_letters(o))
+    o = status.record_outcomes(t.runs, t.records, t.replies)
+    narrow = materialize(o.select("run_id", "record_index", "status", *[F.col(f"J.decoded.{c}").alias(c) for c in VERDICT_FIELDS]))
+    scores = narrow.where(F.col("status") == "ok").drop("status")
+    dead = narrow.where(F.col("status").isin(*status.DEAD_LETTER_STATUSES)).select("run_id")
+    return reports.results_report(narrow.select("run_id").distinct(), scores, dead)
 
 
 def run_leaderboard(spark, folder):
     t = _t(spark, folder)
-    return reports.run_leaderboard(t.runs, _scores(t))
+    return reports.run_leaderboard(t.runs, _scores(t, shared=True))
 
 
 def deployment_head_to_head(spark, folder):
@@ -233,19 +250,19 @@ def table_shape(spark, folder):
 
 # ------------------------------------------------------------------ distributions
 def score_histogram(spark, folder):
-    return distributions.score_histogram(_scores(_t(spark, folder)))
+    return distributions.score_histogram(_scores(_t(spark, folder), shared=True))
 
 
 def diff_histogram(spark, folder):
-    return distributions.diff_histogram(_scores(_t(spark, folder)))
+    return distributions.diff_histogram(_scores(_t(spark, folder), shared=True))
 
 
 def auto_histogram(spark, folder):
-    return distributions.auto_histogram(_scores(_t(spark, folder)))
+    return distributions.auto_histogram(_scores(_t(spark, folder), shared=True))
 
 
 def score_density(spark, folder):
-    return distributions.score_density(_scores(_t(spark, folder)))
+    return distributions.score_density(_scores(_t(spark, folder), shared=True))
 
 
 def score_pairs(spark, folder):
@@ -258,7 +275,7 @@ def approx_score_quantiles(spark, folder):
 
 
 def win_rate_bootstrap(spark, folder):
-    return distributions.win_rate_bootstrap(_scores(_t(spark, folder)))
+    return distributions.win_rate_bootstrap(_scores(_t(spark, folder), shared=True))
 
 
 # ------------------------------------------------------------------ rubric and audits
@@ -371,4 +388,4 @@ def run_throughput(spark, folder):
 
 
 def length_score_correlation(spark, folder):
-    return reports.length_score_correlation(_outcomes(_t(spark, folder)))
+    return reports.length_score_correlation(_outcomes(_t(spark, folder), shared=True))

@@ -264,3 +264,35 @@ def test_generate_pair_and_judge(spark, env):
     for key, r in judged.items():
         j = ev.final.get(key + ("judge",))
         assert (r.success, r.content) == ((j["success"], j["content"]) if j else (None, None))
+
+
+def test_results_report(spark, env):
+    folder, _, _, ev = env
+    got = {(r.run_id, r.metric, r.series): r.value for r in jobs.results_report(spark, folder).collect()}
+    runs = {k[0] for k in ev.status}
+    want = {}
+    short = {"reference_answer_score": "reference", "base_answer_score": "base", "fine_tuned_answer_score": "fine_tuned"}
+    for run in runs:
+        rows = [v for k, v in ev.scores.items() if k[0] == run]
+        for s in SERIES:
+            vals = [r[s] for r in rows if r[s] is not None]
+            want[(run, "count", s)] = float(len(vals))
+            want[(run, "mean", s)] = sum(vals) / len(vals) if vals else None
+        for a, b in (("reference_answer_score", "base_answer_score"), ("reference_answer_score", "fine_tuned_answer_score"),
+                     ("base_answer_score", "fine_tuned_answer_score")):
+            d = [r[a] - r[b] for r in rows if r[a] is not None and r[b] is not None]
+            want[(run, "mean_diff", f"{short[a]}-{short[b]}")] = sum(d) / len(d) if d else None
+        want[(run, "high_quality_count", "reference_answer_score")] = float(
+            sum(1 for r in rows if r["reference_answer_score"] is not None and r["reference_answer_score"] >= 0.8))
+        want[(run, "win_count", "fine_tuned>base")] = float(sum(
+            1 for r in rows if r["fine_tuned_answer_score"] is not None and r["base_answer_score"] is not None
+            and r["fine_tuned_answer_score"] > r["base_answer_score"]))
+        want[(run, "score_rows", "")] = float(len(rows))
+        want[(run, "bad_responses", "")] = float(sum(1 for k in ev.dead if k[0] == run))
+        for r in rows:
+            if r["best_answer"] is not None:
+                k = (run, "best_answer_count", r["best_answer"])
+                want[k] = want.get(k, 0.0) + 1
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert (got[k] is None and v is None) or math.isclose(got[k], v, abs_tol=1e-9), k

@@ -112,19 +112,16 @@ def call_budget_check(replies: DataFrame, records: DataFrame, max_calls: int = 3
 
 
 def reply_outcomes(outcomes: DataFrame) -> DataFrame:
-    """Counts of final replies of taken records by stage and decoding outcome."""
-    parts = []
+    """Counts of final replies of taken records by stage and decoding outcome (one pass)."""
+    items = []
     for stage, alias, fn in (("fine_tuned", "F", answer_outcome), ("base", "B", answer_outcome), ("judge", "J", judge_outcome)):
-        s = F.col(alias)
-        parts.append(
-            outcomes.where(s.isNotNull()).select(
-                "run_id", F.lit(stage).alias("stage"),
-                fn(s.getField("success"), s.getField("content"), s.getField("decoded")).alias("outcome"),
-            )
-        )
-    u = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return u.groupBy("run_id", "stage", "outcome").agg(F.count(F.lit(1)).alias("n"))
-
+        c = F.col(alias)
+        outcome = fn(c.getField("success"), c.getField("content"), c.getField("decoded"))
+        items.append(F.when(c.isNotNull(), F.struct(F.lit(stage).alias("stage"), outcome.alias("outcome"))))
+    rows = outcomes.select("run_id", F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("r"))
+    return rows.groupBy("run_id", F.col("r.stage").alias("stage"), F.col("r.outcome").alias("outcome")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
 def run_throughput(replies: DataFrame) -> DataFrame:
     """Per run: distinct calls, the span from first request to last arrival, calls and records

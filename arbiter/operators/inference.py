@@ -115,8 +115,10 @@ class RecordedBackend(Backend):
     replies: DataFrame
 
     def results(self, requests: DataFrame) -> DataFrame:
+        """Requests (their columns kept) with the stored result; NULL result when none is stored."""
         finals = final_replies(self.replies).select(*REQUEST_KEY, "success", "content", "error")
-        return requests.select(*REQUEST_KEY).join(finals, list(REQUEST_KEY), "left")
+        kept = [c for c in requests.columns if c not in ("messages", "success", "content", "error")]
+        return requests.select(*kept).join(finals, list(REQUEST_KEY), "left")
 
 
 def _call_one(client, request: dict) -> tuple:

@@ -151,21 +151,23 @@ def scores(outcomes: DataFrame) -> DataFrame:
 
 
 def parse_answer(outcomes: DataFrame) -> DataFrame:
-    """Decoding outcome and answer of each final answer reply of a taken record."""
-    rows = []
+    """Decoding outcome and answer of each final answer reply of a taken record (one pass)."""
+    items = []
     for stage, alias in (("fine_tuned", "F"), ("base", "B")):
-        s = F.col(alias)
-        outcome = answer_outcome(s.getField("success"), s.getField("content"), s.getField("decoded"))
-        rows.append(
-            outcomes.where(s.isNotNull()).select(
-                "run_id",
-                "record_index",
-                F.lit(stage).alias("stage"),
-                outcome.alias("outcome"),
-                F.when(outcome == "ok", s.getField("decoded").getField("answer")).alias("answer"),
+        c = F.col(alias)
+        outcome = answer_outcome(c.getField("success"), c.getField("content"), c.getField("decoded"))
+        items.append(
+            F.when(
+                c.isNotNull(),
+                F.struct(
+                    F.lit(stage).alias("stage"),
+                    outcome.alias("outcome"),
+                    F.when(outcome == "ok", c.getField("decoded").getField("answer")).alias("answer"),
+                ),
             )
         )
-    return rows[0].unionByName(rows[1])
+    rows = outcomes.select("run_id", "record_index", F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("a"))
+    return rows.select("run_id", "record_index", "a.stage", "a.outcome", "a.answer")
 
 
 def parse_verdict(outcomes: DataFrame) -> DataFrame:

@@ -325,10 +325,8 @@ def judge(spark, folder):
     """Judge requests for records whose answers parsed, answered by the recorded backend."""
     t = _t(spark, folder)
     requests = inference.judge_requests(t.runs, status.judge_inputs(_outcomes(t)), t.deployments)
-    results = inference.generate(requests, inference.RecordedBackend(t.replies))
-    return requests.select("run_id", "record_index", "model").join(results, ["run_id", "record_index"], "inner").select(
-        "run_id", "record_index", "model", "success", "content", "error"
-    )
+    results = inference.RecordedBackend(t.replies).results(requests)
+    return results.select("run_id", "record_index", "model", "success", "content", "error")
 
 
 def evaluate_run(spark, folder):

@@ -307,3 +307,42 @@ SELECT run_id, count(*) AS n_records, count(question) AS n_question,
        avg(length(full_message))::DOUBLE AS mean_full_message_chars
 FROM s GROUP BY run_id
 """
+
+LOADED_RECORDS_SQL = f"""
+SELECT record_id, run_id, record_index, {_QUESTION_SQL} AS question, {_INSTRUCTIONS_SQL} AS instructions,
+       {_FULL_MESSAGE_SQL} AS full_message, {_CHUNKS_SQL} AS context_chunks, {_PRIOR_SQL} AS prior_answer,
+       reference_answer.answer AS reference_text, '' AS fine_tuned_answer, '' AS base_answer
+FROM prompt_records
+"""
+
+SHARED_PROMPT_SQL = f"""
+WITH i AS (SELECT run_id, record_index, {_INSTRUCTIONS_SQL} AS instr FROM prompt_records),
+f AS (SELECT run_id, arg_min(instr, record_index) AS system_prompt FROM i GROUP BY run_id)
+SELECT i.run_id, i.record_index, f.system_prompt FROM i JOIN f ON f.run_id = i.run_id
+"""
+
+RECORD_CHECKS_SQL = f"""
+WITH r AS (
+  SELECT *, instr({_C_SQL}, 'Question:') AS q, instr({_C_SQL}, 'Answer from the finetuning:') AS a,
+         instr({_C_SQL}, 'Relevant Information Chunks::') AS k, {_QUESTION_SQL} AS question,
+         min(record_index) OVER (PARTITION BY run_id, messages, reference_answer) AS first_index
+  FROM prompt_records),
+c AS (
+  SELECT run_id, record_index, record_id, list_filter([
+      CASE WHEN messages IS NULL THEN 'messages_null' END,
+      CASE WHEN len(messages) = 0 THEN 'messages_empty' END,
+      CASE WHEN len(messages) > 0 AND messages[1].content IS NULL THEN 'content_null' END,
+      CASE WHEN len(messages) > 1 THEN 'multiple_messages' END,
+      CASE WHEN q = 0 THEN 'no_question_marker' END,
+      CASE WHEN q > 0 AND question IS NULL THEN 'question_unmatched' END,
+      CASE WHEN a = 0 THEN 'no_answer_marker' END,
+      CASE WHEN k = 0 THEN 'no_chunks_marker' END,
+      CASE WHEN a > 0 AND k > 0 AND k < a THEN 'chunks_before_answer' END,
+      CASE WHEN reference_answer IS NULL OR reference_answer.answer IS NULL THEN 'reference_missing' END,
+      CASE WHEN reference_answer.answer = '' THEN 'reference_empty' END,
+      CASE WHEN record_index > first_index THEN 'duplicate_line' END], lambda x: x IS NOT NULL) AS reasons
+  FROM r)
+SELECT run_id, record_index, record_id, reasons,
+       list_has_any(reasons, ['messages_null', 'messages_empty', 'content_null', 'reference_missing']) AS quarantined
+FROM c WHERE len(reasons) > 0
+"""

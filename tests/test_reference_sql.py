@@ -28,6 +28,9 @@ CASES = {
     "validate_runs": runs.RUN_CHECKS_SQL,
     "rubric_score": rubric.RUBRIC_SCORE_SQL,
     "run_throughput": calls.RUN_THROUGHPUT_SQL,
+    "load_records": records.LOADED_RECORDS_SQL,
+    "shared_prompt": records.SHARED_PROMPT_SQL,
+    "validate_records": records.RECORD_CHECKS_SQL,
 }
 
 

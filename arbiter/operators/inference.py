@@ -113,10 +113,18 @@ class RecordedBackend(Backend):
     """Answers each request with the stored final reply of that (run, record, stage)."""
 
     replies: DataFrame
+    #: True when ``replies`` already holds one final reply per call (see ``final_results``).
+    already_final: bool = False
+
+    def final_results(self) -> DataFrame:
+        """The final result of every stored call: key, success, content, error."""
+        if self.already_final:
+            return self.replies.select(*REQUEST_KEY, "success", "content", "error")
+        return final_replies(self.replies).select(*REQUEST_KEY, "success", "content", "error")
 
     def results(self, requests: DataFrame) -> DataFrame:
         """Requests (their columns kept) with the stored result; NULL result when none is stored."""
-        finals = final_replies(self.replies).select(*REQUEST_KEY, "success", "content", "error")
+        finals = self.final_results()
         kept = [c for c in requests.columns if c not in ("messages", "success", "content", "error")]
         return requests.select(*kept).join(finals, list(REQUEST_KEY), "left")
 

@@ -66,6 +66,10 @@ def evaluate(
     """Run the evaluation with ``backend`` and write its outputs below ``folder``."""
     folder = folder or fresh_folder(spark, "evaluation")
     taken = records.with_sections(records.taken_records(tables.runs, tables.records))
+    if isinstance(backend, inference.RecordedBackend) and not backend.already_final:
+        # Choose the final stored replies once (one shuffle of the replies) for both model stages.
+        finals = store(backend.final_results(), f"{folder}/stages/recorded")
+        backend = inference.RecordedBackend(finals, already_final=True)
 
     answer_requests = inference.chat_requests(tables.runs, taken, tables.deployments, max_completion_tokens)
     answers = store(inference.generate(answer_requests, backend), f"{folder}/stages/answers")

@@ -312,3 +312,18 @@ def length_score_correlation(outcomes: DataFrame) -> DataFrame:
         F.avg(F.when(longer, F.col("score"))).alias("mean_score_longer"),
         F.avg(F.when(~longer, F.col("score"))).alias("mean_score_shorter"),
     )
+
+
+# Reference SQL (DuckDB) of the ``table_shape`` job over the five store tables.
+TABLE_SHAPE_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{t}' AS table_name, 'all' AS scope, (SELECT count(*) FROM {t}) AS n_rows, "
+        f"(SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}') AS n_columns"
+        for t in ("eval_runs", "prompt_records", "model_replies", "rubric_marks", "model_deployments")
+    ]
+    + [
+        "SELECT 'prompt_records', CAST(run_id AS VARCHAR), count(*), "
+        "(SELECT count(*) FROM information_schema.columns WHERE table_name = 'prompt_records') "
+        "FROM prompt_records GROUP BY run_id"
+    ]
+)

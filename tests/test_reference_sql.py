@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from arbiter.operators import calls, records, replies, rubric, runs
+from arbiter.operators import calls, records, replies, reports, rubric, runs
 from arbiter.plans import jobs
 from arbiter.tables import TABLE_NAMES
 
@@ -31,6 +31,7 @@ CASES = {
     "load_records": records.LOADED_RECORDS_SQL,
     "shared_prompt": records.SHARED_PROMPT_SQL,
     "validate_records": records.RECORD_CHECKS_SQL,
+    "table_shape": reports.TABLE_SHAPE_SQL,
 }
 
 

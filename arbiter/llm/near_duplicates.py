@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbiter.llm.blocks import in_blocks
 from arbiter.llm.graph import connected_components
 from arbiter.llm.tables import read, stored, with_row_key
 
@@ -95,13 +96,14 @@ def _profiles(docs: DataFrame, size: int, n_bands: int) -> DataFrame:
                     rows.append((len(hashes), digest, bands(hashes)))
                 else:  # alone in its class
                     rows.append((0, int(key).to_bytes(8, "big"), None))
-            out = batch[["row_key", "doc_id"]].copy()
+            out = batch[["row_key", "doc_id", "text_hash"]].astype({"doc_id": "Int64"})
             out["n_shingles"], out["digest"], out["bands"] = zip(*rows) if rows else ([], [], [])
             yield out
 
-    ids = dict(docs.dtypes)["doc_id"]
-    return with_row_key(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).mapInPandas(
-        profile, f"row_key long, doc_id {ids}, n_shingles long, digest binary, bands array<long>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    return with_row_key(texts).mapInPandas(
+        profile, "row_key long, doc_id long, text_hash long, n_shingles long, digest binary, bands array<long>")
 
 
 def _linked(sets: list[np.ndarray], sides: list[int], percent: int) -> Iterator[tuple[int, int]]:
@@ -148,22 +150,7 @@ def _confirm(members: DataFrame, percent: int) -> DataFrame:
         found = _linked([np.frombuffer(r[3], np.uint64) for r in rows], [r[2] for r in rows], percent)
         return [(nodes[i], nodes[j]) for i, j in found]
 
-    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, rows = None, []
-        for batch in batches:
-            found = []
-            for row in zip(batch["block"], batch["node"], batch["side"], batch["shingles"]):
-                if row[0] != block:
-                    if len(rows) > 1:
-                        found += links(rows)
-                    block, rows = row[0], []
-                rows.append(row)
-            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-        if len(rows) > 1:
-            yield pd.DataFrame(links(rows), columns=["a", "b"], dtype="int64")
-
-    dealt = members.repartition("block").sortWithinPartitions("block")
-    return dealt.select("block", "node", "side", "shingles").mapInPandas(confirm, "a long, b long")
+    return in_blocks(members.select("block", "node", "side", "shingles"), links, "a long, b long")
 
 
 def _blocks(groups: DataFrame, percent: int) -> DataFrame:
@@ -194,10 +181,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     One row per row of ``docs`` (``doc_id``, ``text``; other columns are ignored): ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest id reachable over links, its own included) and ``kept``
-    (whether it is that one), then ``row_key``, which tells rows with equal ids apart. Texts without words
+    (whether it is that one), then ``text_hash`` (``xxhash64`` of the text), which tells rows with equal ids
+    apart. Texts without words
     (NULL, empty, white space) are linked with nothing. Of rows that share the smallest id, all are kept.
     """
-    ids = dict(docs.dtypes)["doc_id"]
     profiles = stored(_profiles(docs, words, band_count(percent)), "shingle-profiles")
     nodes = stored(profiles.groupBy("digest").agg(F.min("row_key").alias("node"), F.min("doc_id").alias("first_id")), "shingle-sets")
 
@@ -223,9 +210,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     roots = connected_components(links)
     classes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = classes.join(smallest, "root").select("digest", F.col("component_id").cast(ids))
+    classes = classes.join(smallest, "root").select("digest", "component_id")
     return profiles.join(classes, "digest").select(
-        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "row_key")
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

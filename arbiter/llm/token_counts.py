@@ -60,7 +60,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str = WORD_BPE, limit: int = 2
     counts as empty; repeated and NULL ids keep their rows; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     tokens = stored(word_tokens(texts, tokenizer_file), "word-tokens")
     top = tokens.orderBy(F.desc("uses"), "word").limit(COMMON_WORDS).select("word", "tokens").toPandas()
     common = spark.sparkContext.broadcast(dict(zip(top["word"], top["tokens"].tolist())))
@@ -69,8 +69,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str = WORD_BPE, limit: int = 2
         """Per document one row with the tokens of its common words, and one per other word."""
         known = common.value
         for batch in batches:
-            keys, words, uses, summed = [], [], [], []
-            for key, text in zip(batch["row_key"], batch["text"]):
+            keys, words, uses, firsts, ids, sizes = [], [], [], [], [], []
+            for key, doc_id, size, text in zip(*(batch[c].tolist() for c in ("row_key", "doc_id", "n_bytes", "text"))):
                 total, rest = 0, []
                 for w in split_words(text):
                     n = known.get(w)
@@ -78,28 +78,27 @@ def count_tokens(docs: DataFrame, tokenizer_file: str = WORD_BPE, limit: int = 2
                         rest.append(w)
                     else:
                         total += n
-                keys.append(key)
-                words.append(f" {key}")  # no word holds a space, so this row meets none in the join
-                uses.append(0)
-                summed.append(total)
-                for w, n in Counter(rest).items():
-                    keys.append(key)
-                    words.append(w)
-                    uses.append(n)
-                    summed.append(0)
-            yield pd.DataFrame({"row_key": keys, "word": words, "uses": uses, "summed": summed})
-
-    keyed = with_row_key(texts)
-    rows = keyed.select("row_key", "text").mapInPandas(
-        frequencies, "row_key long, word string, uses int, summed long")
-    counted = (
+                rare = Counter(rest)
+                keys += [key] * (1 + len(rare))
+                words += [f" {key}", *rare.keys()]  # no word holds a space, so the first row meets none in the join
+                uses += [total, *rare.values()]
+                firsts += [True, *[False] * len(rare)]
+                ids += [doc_id, *[None] * len(rare)]
+                sizes += [size, *[None] * len(rare)]
+            yield pd.DataFrame({"row_key": keys, "word": words, "uses": uses, "first": firsts,
+                                "doc_id": pd.array([None if i != i else i for i in ids], "Int64"), "n_bytes": pd.array(sizes, "Int64")})
+
+    # The row that stands for a document also carries its id and size, so the texts are not read again.
+    keyed = with_row_key(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text"))
+    rows = keyed.mapInPandas(
+        frequencies, "row_key long, word string, uses long, first boolean, doc_id long, n_bytes long")
+    n_tokens = F.sum(F.when(F.col("first"), F.col("uses")).otherwise(F.col("uses") * F.col("tokens")))
+    return (
         rows.join(tokens.select("word", "tokens"), "word", "left")
         .groupBy("row_key")
-        .agg(F.sum(F.col("summed") + F.col("uses") * F.coalesce("tokens", F.lit(0))).alias("n_tokens"))
+        .agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), n_tokens.alias("n_tokens"))
+        .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
     )
-    sizes = keyed.select("row_key", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"))
-    return sizes.join(counted, "row_key").select(
-        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

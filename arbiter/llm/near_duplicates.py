@@ -191,7 +191,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     bands = profiles.join(nodes.select(F.col("node").alias("row_key")), "row_key").select(
         F.col("row_key").alias("node"), F.posexplode("bands").alias("band", "key"))
     hubs = bands.groupBy("band", "key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    loose = connected_components(bands.join(hubs, ["band", "key"]).where("node != hub"), "node", "hub")
+    # Sides that grow with the corpus are joined by shuffle at every size, never broadcast.
+    loose = connected_components(bands.join(hubs.hint("merge"), ["band", "key"]).where("node != hub"), "node", "hub")
     loose = loose.unionByName(loose.select(F.col("root").alias("node"), "root").distinct())
     wanted = profiles.select(F.col("row_key").alias("node"), F.col("doc_id").alias("wanted_id"), "n_shingles", "digest")
     groups = stored(wanted.join(loose, "node"), "loose-groups")
@@ -203,7 +204,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             yield pd.DataFrame({"node": batch["node"], "shingles": sets})[same]
 
     texts = docs.select("doc_id", "text").where("text is not null").join(
-        groups.select("node", "wanted_id", "digest"), F.col("doc_id").eqNullSafe(F.col("wanted_id")))
+        groups.select("node", "wanted_id", "digest").hint("merge"), F.col("doc_id").eqNullSafe(F.col("wanted_id")))
     sets = texts.select("node", "digest", "text").mapInPandas(again, "node long, shingles binary")
     links = _confirm(_blocks(groups, percent).join(sets, "node"), percent)
 

@@ -60,7 +60,8 @@ def repeated_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
     """Places (``places``, from 0) of the lines to drop, per ``doc_id`` and ``text_hash``."""
     lines = _document_lines(docs)
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf")
-    lines = stored(lines.join(leaves, "leaf"), "recurring-lines")
+    # Sides that grow with the corpus are joined by shuffle at every size, never broadcast.
+    lines = stored(lines.join(leaves.hint("merge"), "leaf"), "recurring-lines")
     cases = lines.join(_templates(lines, min_documents), ["leaf", "line"], "left").withColumn(
         "template", F.coalesce("template", F.xxhash64("line"))).select("doc_id", "text_hash", "place", "companion", "template")
     cases = stored(cases, "template-cases")
@@ -99,7 +100,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, count_as: str |
     """
     drops = repeated_lines(docs, min_documents).select(
         F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("places").alias("__places"))
-    joined = docs.join(drops, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left")
+    joined = docs.join(drops.hint("merge"), F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left")
     columns = [_without("text", "__places").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     if count_as:
         columns.append(F.coalesce(F.size("__places"), F.lit(0)).alias(count_as))

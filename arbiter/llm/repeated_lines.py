@@ -8,7 +8,12 @@ otherwise: whole copies of a document are not boilerplate and are left to the re
 
 from __future__ import annotations
 
+import heapq
+import re
+from collections.abc import Iterator
+
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -22,48 +27,73 @@ DEPTH = 3
 FIXED_SHARE = 0.7
 
 
-def _document_lines(docs: DataFrame) -> DataFrame:
+_ONE_DIGIT = re.compile(r"\d")
+
+
+def _key(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - 2**63
+
+
+def template_words(line: str) -> list[str]:
+    """Words of a line, those with a digit as ``<*>``."""
+    words = line.split()
+    return [VARIABLE if _ONE_DIGIT.search(w) else w for w in words] if _ONE_DIGIT.search(line) else words
+
+
+def _leaf(words: list[str]) -> int:
+    return _key(" ".join([str(len(words)), *words[:DEPTH]]))
+
+
+def _leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        lines = (template_words(line) for text in batch["text"] for line in text.split("\n"))
+        yield pd.DataFrame({"leaf": [_leaf(words) for words in lines if words]}, dtype="int64")
+
+
+def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per line that holds words, with its leaf and another line of the document.
 
-    ``companion`` is the hash of the document's smallest other line: copies of a document share it,
+    ``companion`` is the smallest key among the document's other lines: copies of a document share it,
     different documents do not.
     """
-    masked = F.regexp_replace("text", r"(?<!\S)[^\s\d]*+\d\S*+", VARIABLE)
-    lines = F.transform(F.split(masked, "\n"), lambda x: F.trim(x))
-    hashes = F.array_sort(F.array_distinct(F.transform(F.filter("lines", lambda x: x != ""), lambda x: F.xxhash64(x))))
-    each = (
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
-        .withColumn("smallest", F.slice(hashes, 1, 2))
-        .select("doc_id", "text_hash", "smallest", F.posexplode("lines").alias("place", "line"))
-        .where("line != ''")
-    )
-    words = F.split("line", r"\s+")
-    other = F.when(F.get("smallest", F.lit(0)) == F.xxhash64("line"), F.get("smallest", F.lit(1))).otherwise(F.get("smallest", F.lit(0)))
-    return each.select("doc_id", "text_hash", "place", "line", F.coalesce(other, F.lit(0).cast("long")).alias("companion"),
-                       F.xxhash64(F.size(words), F.slice(words, 1, DEPTH)).alias("leaf"))
+    for batch in batches:
+        rows = []
+        for doc_id, text_hash, text in zip(*(batch[c].tolist() for c in ("doc_id", "text_hash", "text"))):
+            lines = [(i, words) for i, words in enumerate(map(template_words, text.split("\n"))) if words]
+            masked = [" ".join(words) for _, words in lines]
+            keys = [_key(m) for m in masked]
+            least = [*heapq.nsmallest(2, set(keys)), 0]
+            rows += [(None if doc_id != doc_id else doc_id, text_hash, i, k, m, least[least[0] == k], _leaf(words))
+                     for (i, words), k, m in zip(lines, keys, masked)]
+        out = pd.DataFrame(rows, columns=["doc_id", "text_hash", "place", "line_key", "line", "companion", "leaf"])
+        yield out.astype({"doc_id": "Int64"})
 
 
 def _templates(lines: DataFrame, min_documents: int) -> DataFrame:
-    """The template of each distinct line: its fixed words and ``<*>`` for the others, as a hash."""
-    distinct = lines.select("leaf", "line").distinct()
-    words = distinct.select("leaf", "line", F.posexplode(F.split("line", r"\s+")).alias("at", "word"))
-    later = words.where(F.col("at") >= DEPTH)
+    """The template of each distinct line: its fixed words and their places, as a hash."""
+    distinct = lines.select("leaf", "line_key", "line").dropDuplicates(["leaf", "line_key"])
+    words = F.split("line", " ")
+    later = distinct.select("leaf", "line_key", (F.size(words) - DEPTH).alias("n_later"), F.posexplode(words).alias("at", "word"))
+    later = later.where(F.col("at") >= DEPTH)
     fixed = later.groupBy("leaf", "at", "word").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_documents)
-    kept = later.join(fixed, ["leaf", "at", "word"]).groupBy("leaf", "line").agg(
+    kept = later.join(fixed.drop("lines"), ["leaf", "at", "word"]).groupBy("leaf", "line_key", "n_later").agg(
         F.sort_array(F.collect_list(F.struct("at", "word"))).alias("fixed"))
-    n_later = F.size(F.split("line", r"\s+")) - DEPTH
-    return kept.where(F.size("fixed") >= FIXED_SHARE * n_later).select(
-        "leaf", "line", F.xxhash64("leaf", F.to_json("fixed")).alias("template"))
+    return kept.where(F.size("fixed") >= FIXED_SHARE * F.col("n_later")).select(
+        "leaf", "line_key", F.xxhash64("leaf", F.to_json("fixed")).alias("template"))
 
 
 def repeated_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
     """Places (``places``, from 0) of the lines to drop, per ``doc_id`` and ``text_hash``."""
-    lines = _document_lines(docs)
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf")
+    texts = docs.where("text is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    leaves = texts.select("text").mapInPandas(_leaves, "leaf long").groupBy("leaf").agg(F.count("*").alias("n"))
+    leaves = leaves.where(F.col("n") >= min_documents).select("leaf")
+    lines = texts.mapInPandas(
+        _lines, "doc_id long, text_hash long, place int, line_key long, line string, companion long, leaf long")
     # Sides that grow with the corpus are joined by shuffle at every size, never broadcast.
     lines = stored(lines.join(leaves.hint("merge"), "leaf"), "recurring-lines")
-    cases = lines.join(_templates(lines, min_documents), ["leaf", "line"], "left").withColumn(
-        "template", F.coalesce("template", F.xxhash64("line"))).select("doc_id", "text_hash", "place", "companion", "template")
+    cases = lines.drop("line").join(_templates(lines, min_documents), ["leaf", "line_key"], "left").select(
+        "doc_id", "text_hash", "place", "companion", F.coalesce("template", "line_key").alias("template"))
     cases = stored(cases, "template-cases")
     recurring = (
         cases.groupBy("template", "companion")

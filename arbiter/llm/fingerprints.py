@@ -1,7 +1,7 @@
 """Document fingerprints by consistent weighted sampling of their words.
 
-Every word, weighted by its number of uses, belongs to one of the fingerprint's slots. For word ``t`` of
-weight ``w`` let r and c be Gamma(2, 1) draws and b a uniform one, all fixed by a hash of ``t``; with
+The uses of every word are spread over the fingerprint's slots by a hash of the word and the number of the
+use, so all slots weigh about the same. For word ``t`` with ``w`` uses in a slot let r and c be Gamma(2, 1) draws and b a uniform one, all fixed by a hash of ``t``; with
 k = floor(ln w / r + b), the sample of a slot is the pair (t, k) with the smallest
 ln a = ln c - r (k - b + 1). Two texts then agree on a slot with a probability equal to the generalised
 Jaccard similarity (sum of smaller over sum of larger weights) of the slot's words, so the share of slots
@@ -61,8 +61,10 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     """
     words = texts.select(*keys, F.explode(F.split(text, SPACES)).alias("word")).where("word != ''")
     counts = words.groupBy(*keys, "word").agg(F.count("*").alias("uses"))
-    slot = F.pmod(F.xxhash64(F.lit(0), "word"), F.lit(SLOTS)).cast("int")
-    samples = counts.groupBy(*keys, slot.alias("slot")).agg(F.min(sample("word", "uses")).alias("least"))
+    each_use = counts.select(*keys, F.xxhash64("word").alias("word"), F.explode(F.sequence(F.lit(1).cast("long"), "uses")).alias("use"))
+    slot = F.pmod(F.xxhash64("word", "use"), F.lit(SLOTS)).cast("int")
+    spread = each_use.groupBy(*keys, slot.alias("slot"), "word").agg(F.count("*").alias("uses"))
+    samples = spread.groupBy(*keys, "slot").agg(F.min(sample("word", "uses")).alias("least"))
     each = F.struct("slot", F.col("least").bitwiseAND(0xFFFFFFFF).alias("hash"))
     return samples.groupBy(*keys).agg(F.sort_array(F.collect_list(each)).alias("fingerprint"))
 

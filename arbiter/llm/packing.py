@@ -26,9 +26,11 @@ PIECES_PER_GROUP = 20_000
 def pack(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
     """Bin numbers for items, given each item's demands and the room of an empty bin (same columns).
 
-    Every item must fit into an empty bin. Items with equal demands are interchangeable, so the search
+    An item that fits into no empty bin is an error. Items with equal demands are interchangeable, so the search
     runs over distinct demands.
     """
+    if (demands > room).any():
+        raise ValueError("an item exceeds the limits of an empty sequence")
     kinds, kind_of = np.unique(demands, axis=0, return_inverse=True)
     kind_of = kind_of.reshape(-1)
     waiting = np.argsort(kind_of, kind="stable")

@@ -27,15 +27,20 @@ COMMON_WORDS = 1 << 17
 GATHERED_WORDS = 300_000
 
 
+def _counted(uses: Counter[str]) -> pd.DataFrame:
+    return pd.DataFrame({"word": pd.Series(list(uses.keys()), dtype=object), "uses": list(uses.values())})
+
+
 def _word_uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     uses: Counter[str] = Counter()
     for batch in batches:
         for text in batch["text"]:
             uses.update(split_words(text))
             if len(uses) > GATHERED_WORDS:
-                yield pd.DataFrame({"word": list(uses.keys()), "uses": list(uses.values())})
+                yield _counted(uses)
                 uses.clear()
-    yield pd.DataFrame({"word": list(uses.keys()), "uses": list(uses.values())})
+    if uses:
+        yield _counted(uses)
 
 
 def word_tokens(texts: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -85,7 +90,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str = WORD_BPE, limit: int = 2
                 firsts += [True, *[False] * len(rare)]
                 ids += [doc_id, *[None] * len(rare)]
                 sizes += [size, *[None] * len(rare)]
-            yield pd.DataFrame({"row_key": keys, "word": words, "uses": uses, "first": firsts,
+            yield pd.DataFrame({"row_key": keys, "word": pd.Series(words, dtype=object), "uses": uses, "first": firsts,
                                 "doc_id": pd.array([None if i != i else i for i in ids], "Int64"), "n_bytes": pd.array(sizes, "Int64")})
 
     # The row that stands for a document also carries its id and size, so the texts are not read again.

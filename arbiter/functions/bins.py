@@ -3,8 +3,8 @@
 Edges are ``e_k = lo + k * ((hi - lo) / n)`` in double arithmetic; ``x`` falls in
 bin ``k`` when ``e_k <= x < e_(k+1)``, and the last bin also takes ``x = hi``.
 A plain ``floor((x - lo) / width)`` disagrees with those edges for values that
-sit on an edge (two-decimal scores often do), so the estimate is corrected by
-one step against the actual edges.
+sit on an edge (two-decimal scores often do) or close together, so ``x`` is
+compared with the edges themselves.
 """
 
 from __future__ import annotations
@@ -19,10 +19,7 @@ def edge(lo: Column, hi: Column, n: int, k: Column) -> Column:
 
 def bin_index(x: Column, lo: Column, hi: Column, n: int) -> Column:
     """0-based bin of ``x`` in [lo, hi] split into ``n`` bins; NULL outside or for NULL."""
-    est = F.least(F.floor((x - lo) / (hi - lo) * F.lit(float(n))), F.lit(n - 1)).cast("int")
-    k = (
-        F.when(x < edge(lo, hi, n, est), est - 1)
-        .when((est < n - 1) & (x >= edge(lo, hi, n, est + 1)), est + 1)
-        .otherwise(est)
-    )
+    k = F.lit(0)
+    for i in range(1, n):
+        k = k + (x >= edge(lo, hi, n, F.lit(i))).cast("int")
     return F.when((x >= lo) & (x <= hi), k)

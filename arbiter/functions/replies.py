@@ -26,6 +26,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import sys
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -63,6 +64,15 @@ _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 # ---------------------------------------------------------------- Python path
+# A legal reply may hold an integer of any length.
+sys.set_int_max_str_digits(0)
+
+
+def _text(s: str) -> str:
+    """``s`` with each lone surrogate as ``?``, since it has no UTF-8 form."""
+    return s if s.isascii() else s.encode("utf-8", "replace").decode("utf-8")
+
+
 def _kind(v) -> str:
     if isinstance(v, dict):
         return "object"
@@ -109,25 +119,23 @@ def decode_text(text: str | None) -> dict | None:
             a = v["answer"]
             out["has_answer"] = True
             if a is None or isinstance(a, str):
-                out["answer"] = a
+                out["answer"] = a if a is None else _text(a)
             else:
-                out["answer"] = json.dumps(a, ensure_ascii=False, separators=(",", ":"))
+                out["answer"] = _text(json.dumps(a, ensure_ascii=False, separators=(",", ":")))
         b = v.get("best_answer")
-        out["best_answer"] = b if isinstance(b, str) else None
+        out["best_answer"] = _text(b) if isinstance(b, str) else None
         for s in SCORE_SERIES:
             out[s] = _score(v.get(s))
         for r in REASONING_FIELDS:
             x = v.get(r)
-            out[r] = x if isinstance(x, str) else None
+            out[r] = _text(x) if isinstance(x, str) else None
     return out
 
 
 def _decode_batch(texts: pd.Series) -> pd.DataFrame:
-    rows = [decode_text(t) if isinstance(t, str) else None for t in texts]
-    frame = pd.DataFrame(
-        [r if r is not None else dict.fromkeys(DECODED_FIELDS) for r in rows],
-        columns=list(DECODED_FIELDS),
-    )
+    known = texts.notna().to_numpy().nonzero()[0]
+    frame = pd.DataFrame([decode_text(t) for t in texts.iloc[known]], columns=list(DECODED_FIELDS), index=known, dtype=object)
+    frame = frame.reindex(range(len(texts)))
     for s in SCORE_SERIES:
         frame[s] = frame[s].astype("float64")
     return frame

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arbiter.config import fresh_folder
+
 
 def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     """Add ``name``: 1 for the first row under ``order``, dense with no gaps.
@@ -23,12 +25,16 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     local = parted.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )
+    # Rows and counts must come from one and the same split, so the numbered rows are stored once.
+    path = fresh_folder(df.sparkSession, "ranked")
+    local.write.parquet(path)
+    local = df.sparkSession.read.schema(local.schema).parquet(path)
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     )
-    ranked = local.join(F.broadcast(offsets), "_part", "left")
+    ranked = local.join(offsets, "_part", "left")
     return ranked.withColumn(
         name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int")
     ).drop("_part", "_local", "_offset")

@@ -76,7 +76,8 @@ def resume(spark: SparkSession, runs: DataFrame, records_df: DataFrame, deployme
         todo.where(F.col("stage") == "judge").select("run_id", "record_index"), ["run_id", "record_index"], "left_semi"
     )
     requests = answer_req.unionByName(judge_req)
-    made = new_replies(inference.generate(requests, backend), requests)
+    # Stored before anything else reads them: a second evaluation would make every call again.
+    made = _store(new_replies(inference.generate(requests, backend), requests), fresh_folder(spark, "resumed"))
     made.write.mode("append").parquet(replies_path)
     return made
 

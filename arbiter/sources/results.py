@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from arbiter.schemas import DEAD_LETTERS, SCORES
+from arbiter.storage import scanned_file
 
 log = logging.getLogger(__name__)
 
@@ -119,14 +120,14 @@ def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
 def first_lines(spark: SparkSession, files: list[str]) -> DataFrame:
     """The first line of each file, read on the executors."""
     lines = spark.read.text(files).select(
-        "value", norm_path(F.col("_metadata.file_path")).alias("path"),
+        "value", norm_path(scanned_file()).alias("path"),
         F.col("_metadata.file_block_start").alias("b"), F.monotonically_increasing_id().alias("_mid"),
     )
     return lines.where(F.col("b") == 0).groupBy("path").agg(F.min_by("value", "_mid").alias("first_line"))
 
 
 def _run_id_col() -> F.Column:
-    return F.regexp_extract(F.col("_metadata.file_path"), RUN_FROM_PATH, 1).cast("bigint")
+    return F.regexp_extract(scanned_file(), RUN_FROM_PATH, 1).cast("bigint")
 
 
 # ------------------------------------------------------------------ reading
@@ -185,7 +186,7 @@ def _read_json_files(spark: SparkSession, paths: list[str], schema: T.StructType
     for chosen, multi in ((arrays, "true"), (lines, "false")):
         if chosen:
             part = spark.read.schema(schema).option("multiLine", multi).json(chosen)
-            part = part.select("*", F.col("_metadata.file_path").alias("_file"))
+            part = part.select("*", scanned_file().alias("_file"))
             out = part if out is None else out.unionByName(part)
     return out
 
@@ -231,7 +232,7 @@ def run_catalog(spark: SparkSession, root: str) -> DataFrame:
     csv_paths = [p for p in paths if p.lower().endswith(".csv")]
     json_paths = [p for p in paths if p.lower().endswith(".json")]
     if csv_paths:
-        counted.append(spark.read.options(**CSV_READ).csv(csv_paths).select(F.col("_metadata.file_path").alias("_file")))
+        counted.append(spark.read.options(**CSV_READ).csv(csv_paths).select(scanned_file().alias("_file")))
     if json_paths:
         j = _read_json_files(spark, json_paths, BAD_RESPONSE_FILE)
         if j is not None:

@@ -26,7 +26,6 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        large = stored(large, "links")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = stored(small.unionByName(least.withColumnRenamed("m", "b")).distinct(), "links")

@@ -5,7 +5,8 @@
    an unbiased estimate of the Jaccard similarity with less variance than as many smallest ones.
    Nodes whose samples agree on a whole band fall into one loose group.
 3. Within a loose group the full sets are compared, in blocks of bounded size. Only as many links leave a
-   block as connect what belongs together.
+   block as connect what belongs together. In a group of several blocks, what is already connected is
+   not compared again, so a huge group of near copies costs as much as its size, not its square.
 4. Connected components of the confirmed links are the groups of duplicates.
 """
 
@@ -153,27 +154,42 @@ def _confirm(members: DataFrame, percent: int) -> DataFrame:
     return in_blocks(members.select("block", "node", "side", "shingles"), links, "a long, b long")
 
 
-def _blocks(groups: DataFrame, percent: int) -> DataFrame:
-    """The blocks in which each member of a loose group is compared.
+def _first_blocks(groups: DataFrame) -> DataFrame:
+    """Each loose group as one block, or cut at random into blocks of about ``BLOCK`` members, twice over.
 
-    A group of up to ``BLOCK`` members is one block. A larger one is cut by set size, where sets apart by
-    more than a step cannot be similar enough, and then at random; each two parts that may hold similar
-    sets meet in a block.
+    Most members of a large group are near copies of each other: two different cuts link nearly all of them.
     """
-    step = -log(percent / 100)
-    sized = groups.withColumn("step", F.floor(F.log("n_shingles") / step))
-    counts = sized.groupBy("root", "step").agg(F.ceil(F.count("*") / (BLOCK // 2)).alias("parts"))
-    whole = groups.groupBy("root").agg((F.count("*") <= BLOCK).alias("small"))
+    deals = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))).alias("deal")
+    part = F.pmod(F.xxhash64("node", "deal"), "parts")
+    return groups.select("node", "root", "parts", deals).select("node", F.lit(0).alias("side"), F.xxhash64("root", "deal", part).alias("block"))
+
+
+def _other_blocks(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The blocks for what the first ones left open in groups of several blocks.
+
+    The largest part of a group that ``links`` connect is settled: its members need no more comparing with
+    each other. Every other member meets the whole group. For that the group is cut by set size, where sets
+    apart by more than a step (``step``) cannot be similar enough, and then at random.
+    """
+    pieces = groups.where("parts > 1").drop("parts").join(connected_components(links).withColumnRenamed("root", "piece"), "node", "left")
+    pieces = pieces.withColumn("piece", F.coalesce("piece", "node"))
+    largest = pieces.groupBy("root", "piece").agg(F.count("*").alias("n")).groupBy("root").agg(
+        F.max_by("piece", F.struct("n", "piece")).alias("largest"))
+    members = pieces.join(largest, "root").select("node", "root", "step", (F.col("piece") == F.col("largest")).alias("settled"))
+
+    counts = members.groupBy("root", "step", "settled").agg(F.ceil(F.count("*") / (BLOCK // 2)).alias("parts"))
     near = counts.select("root", F.explode(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1)).alias("step"),
-                         F.col("step").alias("other"), "parts")
-    near = near.groupBy("root", "step").agg(F.collect_list(F.struct("other", "parts")).alias("near"))
-    own = F.col("step") * 2**24 + F.pmod(F.xxhash64("node"), F.element_at(F.filter("near", lambda n: n.other == F.col("step")), 1).parts)
-    others = F.flatten(F.transform("near", lambda n: F.transform(
-        F.sequence(F.lit(0).cast("long"), n.parts - 1), lambda s: n.other * 2**24 + s)))
-    dealt = sized.join(whole, "root").join(near, ["root", "step"]).withColumn("side", F.when(F.col("small"), 0).otherwise(own))
-    other = F.explode(F.when(F.col("small"), F.array(F.lit(0).cast("long"))).otherwise(others)).alias("other")
-    return dealt.select("node", "root", "side", other).select(
-        "node", "side", F.xxhash64("root", F.least("side", "other"), F.greatest("side", "other")).alias("block"))
+                         F.struct(F.col("step").alias("other"), "settled", "parts").alias("near"))
+    near = near.groupBy("root", "step").agg(F.collect_list("near").alias("near"))
+    side = lambda step, settled, part: (2 * step + settled.cast("long")) * 2**24 + part
+    own = F.element_at(F.filter("near", lambda n: (n.other == F.col("step")) & (n.settled == F.col("settled"))), 1)
+    open_to = F.filter("near", lambda n: ~(n.settled & F.col("settled")))
+    others = F.flatten(F.transform(open_to, lambda n: F.transform(
+        F.sequence(F.lit(0).cast("long"), n.parts - 1), lambda part: side(n.other, n.settled, part))))
+    return members.join(near, ["root", "step"]).select(
+        "node", "root", side(F.col("step"), F.col("settled"), F.pmod(F.xxhash64("node"), own.parts)).alias("side"),
+        F.explode(others).alias("other"),
+    ).select("node", "side", F.xxhash64("root", F.least("side", "other"), F.greatest("side", "other")).alias("block"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -195,7 +211,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     loose = connected_components(bands.join(hubs.hint("merge"), ["band", "key"]).where("node != hub"), "node", "hub")
     loose = loose.unionByName(loose.select(F.col("root").alias("node"), "root").distinct())
     wanted = profiles.select(F.col("row_key").alias("node"), F.col("doc_id").alias("wanted_id"), "n_shingles", "digest")
-    groups = stored(wanted.join(loose, "node"), "loose-groups")
+    parts = loose.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    step = F.floor(F.log("n_shingles") / -log(percent / 100)).alias("step")
+    groups = stored(wanted.join(loose.join(parts, "root"), "node").select("*", step), "loose-groups")
 
     def again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -205,10 +223,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     texts = docs.select("doc_id", "text").where("text is not null").join(
         groups.select("node", "wanted_id", "digest").hint("merge"), F.col("doc_id").eqNullSafe(F.col("wanted_id")))
-    sets = texts.select("node", "digest", "text").mapInPandas(again, "node long, shingles binary")
-    links = _confirm(_blocks(groups, percent).join(sets, "node"), percent)
+    sets = stored(texts.select("node", "digest", "text").mapInPandas(again, "node long, shingles binary"), "full-sets")
+    links = stored(_confirm(_first_blocks(groups).join(sets, "node"), percent), "duplicate-links")
+    large = links.join(groups.where("parts > 1").select(F.col("node").alias("a")), "a", "left_semi")
+    others = _confirm(_other_blocks(groups.select("node", "root", "step", "parts"), large).join(sets, "node"), percent)
 
-    roots = connected_components(links)
+    roots = connected_components(links.unionByName(others))
     classes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = classes.join(smallest, "root").select("digest", "component_id")

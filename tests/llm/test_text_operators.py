@@ -85,6 +85,17 @@ def _shingles(text, size):
     return {tuple(words[i : i + taken]) for i in range(len(words) - taken + 1)} if words else set()
 
 
+def _smallest_ids(texts, words, percent):
+    """Brute force: per text the size of its shingle set and the smallest index its links reach."""
+    sets = [_shingles(t, words) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if group[a] != group[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            group = [group[a] if g == group[b] else g for g in group]
+    smallest = {g: group.index(g) for g in set(group)}
+    return [(len(s), smallest[g]) for s, g in zip(sets, group)]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     texts = [None, "", " \n", "One  two", "one two", "one"]
@@ -97,14 +108,8 @@ def test_near_duplicates_equal_brute_force(spark):
                 changed[at] = f"n{rng.integers(0, 99)}"
             texts.append(" ".join(changed))
     docs = spark.createDataFrame([(i + 10, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, bands string")
-    sets = [_shingles(t, 3) for t in texts]
-    group = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-            group = [group[a] if g == group[b] else g for g in group]
-    smallest = {g: min(i for i, h in enumerate(group) if h == g) + 10 for g in set(group)}
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, words=3, percent=85).collect()}
-    assert got == {i + 10: (len(sets[i]), smallest[g], smallest[g] == i + 10) for i, g in enumerate(group)}
+    assert got == {i + 10: (n, least + 10, least == i) for i, (n, least) in enumerate(_smallest_ids(texts, 3, 85))}
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -112,8 +117,16 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("arbiter.llm.near_duplicates.BLOCK", 6)
     base = [f"w{i}" for i in range(120)]
     texts = [" ".join([*base[:i], "new", *base[i + 1 :]]) for i in range(5, 35)]
+    drifting = list(base)
+    for i in range(0, 120, 4):  # each is like the one before; the last has little in common with the first
+        drifting[i : i + 2] = [f"d{i}", f"e{i}"]
+        texts.append(" ".join(drifting))
+    texts += [" ".join([*base[:100], *[f"x{k}-{i}" for i in range(20)]]) for k in range(8)]  # like the first, not enough
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {r.component_id for r in near_duplicates(docs, words=3, percent=85).collect()} == {0}
+    want = [least for _, least in _smallest_ids(texts, 3, 85)]
+    assert len(set(want)) > 1
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, words=3, percent=85).collect()}
+    assert got == dict(enumerate(want))
 
 
 def test_repeated_lines(spark):

@@ -11,12 +11,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbiter.operators import calls, distributions, inference, records, replies, reports, rubric, status
+from arbiter.operators import calls, distributions, inference, records, replies, reports, rubric, status, trials
 from arbiter.config import fresh_folder, storage_root
 from arbiter.schemas import DEAD_LETTERS, VERDICT_FIELDS
 
 log = logging.getLogger(__name__)
-from arbiter.tables import TABLE_NAMES, EvalTables, read_tables
+from arbiter.tables import TABLE_NAMES, EvalTables, read_table, read_tables
 
 
 def _t(spark: SparkSession, folder: str) -> EvalTables:
@@ -296,6 +296,10 @@ def rejudge_agreement(spark, folder):
     return rubric.rejudge_agreement(_t(spark, folder).replies)
 
 
+def judge_position_bias(spark, folder):
+    return trials.judge_position_bias(read_table(spark, folder, "judge_trials"))
+
+
 # ------------------------------------------------------------------ model calls
 def _taken_sections(t: EvalTables) -> DataFrame:
     return records.with_sections(records.taken_records(t.runs, t.records))

@@ -88,10 +88,10 @@ def retry_failed_calls(spark: SparkSession, runs: DataFrame, records_df: DataFra
 
     Round 0 holds each call's first attempt only. In each later round, every
     call whose latest result failed or came back empty is retried: its next
-    stored attempt, if any, becomes its result. Rounds stop when nothing is
-    left to retry or at ``max_rounds``. Each round is written to storage to cut
-    the lineage. Returns one row per round with the calls retried and recovered
-    and the records that end ``ok``.
+    stored attempt becomes its result; a call without one is settled. Rounds stop
+    when no attempt is left or at ``max_rounds``. Each round is written to storage
+    to cut the lineage. Returns one row per round and run with that run's calls
+    retried and recovered and its records that end ``ok``.
     """
     folder = fresh_folder(spark, "retries")
     distinct = replies.dropDuplicates(["reply_id"])
@@ -101,7 +101,7 @@ def retry_failed_calls(spark: SparkSession, runs: DataFrame, records_df: DataFra
     current = by_attempt.where(F.col("attempt") == 1).drop("attempt").withColumn("tries", F.lit(1))
     current = _store(current, f"{folder}/round=0")
     taken = records.taken_records(runs, records_df).select("run_id", "record_index")
-    summaries = [_round_summary(taken, current, 0, F.lit(0), F.lit(0))]
+    summaries = [_round_summary(taken, current, 0)]
     for rnd in range(1, max_rounds + 1):
         failed = ~F.col("success") | F.col("content").isNull()
         retry = current.where(failed).select("run_id", "record_index", "stage", (F.col("tries") + 1).alias("attempt"))
@@ -112,12 +112,10 @@ def retry_failed_calls(spark: SparkSession, runs: DataFrame, records_df: DataFra
         got = answers.select("run_id", "record_index", "stage", "success", "content", "error", "reply_id",
                              F.col("attempt").alias("tries"))
         nxt = _store(kept.unionByName(got), f"{folder}/round={rnd}")
-        n_retried = retry.count()
-        recovered = got.where(F.col("success") & F.col("content").isNotNull()).count()
-        summaries.append(_round_summary(taken, nxt, rnd, F.lit(n_retried), F.lit(recovered)))
-        current = nxt
-        if n_retried == 0:
+        if nxt.where(F.col("tries") == rnd + 1).isEmpty():
             break
+        summaries.append(_round_summary(taken, nxt, rnd))
+        current = nxt
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
@@ -129,11 +127,14 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _round_summary(taken: DataFrame, current: DataFrame, rnd: int, retried: F.Column, recovered: F.Column) -> DataFrame:
-    o = status.outcomes_from_results(taken, current)
-    return o.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("status") == "ok").alias("n_ok")
-    ).select(
+def _round_summary(taken: DataFrame, current: DataFrame, rnd: int) -> DataFrame:
+    """Records and retried calls per run after a round, whose results have one try more than rounds so far."""
+    retried = (F.col("tries") == rnd + 1) if rnd else F.lit(False)
+    calls = current.groupBy("run_id").agg(
+        F.count_if(retried).alias("calls_retried"),
+        F.count_if(retried & F.col("success") & F.col("content").isNotNull()).alias("calls_recovered"))
+    o = status.outcomes_from_results(taken, current).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("status") == "ok").alias("n_ok"))
+    return o.join(calls, "run_id", "left").select(
         F.lit(rnd).alias("round"), "run_id", "n_records", "n_ok",
-        retried.cast("bigint").alias("calls_retried"), recovered.cast("bigint").alias("calls_recovered"),
-    )
+        F.coalesce("calls_retried", F.lit(0)).alias("calls_retried"), F.coalesce("calls_recovered", F.lit(0)).alias("calls_recovered"))

@@ -3,8 +3,8 @@
 1. Count every distinct word of the corpus once, and the tokens it encodes to.
 2. Join those counts to the word frequencies of each document and sum.
 
-Words are far from evenly used. The commonest ones, a fixed number, go to every worker as a small
-dictionary, so a word that stands in every document never meets in one task; all others are joined by
+Words are far from evenly used. Those with a fixed share of all uses, which cannot be many, go to every
+worker as a small dictionary, so a word that stands in every document never meets in one task; all others are joined by
 shuffle.
 """
 
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from arbiter.llm.tables import read, stored, with_row_key
 from arbiter.llm.words import WORD_BPE, WordEncoder, split_words
 
-#: How many of the commonest words are sent to every worker (about 10 MB).
-COMMON_WORDS = 1 << 17
+#: A word that makes up one in this many uses is common and sent to every worker. There are never more
+#: such words than this number (about 100 MB), whatever the size of the corpus.
+COMMON_SHARE = 1 << 20
 
 #: Distinct words a worker gathers before it passes their counts on.
 GATHERED_WORDS = 300_000
@@ -67,7 +68,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str = WORD_BPE, limit: int = 2
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     tokens = stored(word_tokens(texts, tokenizer_file), "word-tokens")
-    top = tokens.orderBy(F.desc("uses"), "word").limit(COMMON_WORDS).select("word", "tokens").toPandas()
+    uses = tokens.agg(F.sum("uses")).first()[0] or 0
+    top = tokens.where(F.col("uses") * COMMON_SHARE >= uses).select("word", "tokens").toPandas()
     common = spark.sparkContext.broadcast(dict(zip(top["word"], top["tokens"].tolist())))
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -5,13 +5,16 @@
 2. Neighbours of a node are likely neighbours of each other: every round they are compared among
    themselves, and each keeps its nearest. An audit compares a sample with all vectors; rounds go on until
    it finds the nearest neighbours in their lists.
-3. Edges of the asked similarity form groups. In a group longer than the lists, lists are saturated, so
-   each group is compared in full, in blocks: that gives every link and its exact cosine.
+3. Edges of the asked similarity form groups. A list that is full of near copies lacks neighbours further
+   off, so vectors of different groups are compared again: under so many sets of random planes that two
+   linked vectors meet with near certainty. Groups with a link between them are joined.
+4. Each group is compared in full, in blocks: that gives every link and its exact cosine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log, log1p
 
 import numpy as np
 import pandas as pd
@@ -28,6 +31,11 @@ PLANE_SETS = 10
 PER_SIDE = 64
 #: Vectors compared with each other in one block.
 BLOCK = 1024
+#: Vectors that share a side when groups are joined, and the most that one block then compares.
+JOINED_PER_SIDE = 1024
+JOINED_BLOCK = 4096
+#: Chance that two vectors at exactly the asked cosine never share a side when groups are joined.
+MISSED = 1e-7
 #: Vectors that the audit compares with all others, the recall it asks for, and rounds at most.
 AUDITED = 1000
 RECALL = 0.99
@@ -95,22 +103,29 @@ def _shortened(edges: DataFrame) -> DataFrame:
         F.col("rank") <= NEIGHBOURS).drop("rank")
 
 
-def _first_lists(nodes: DataFrame, n_nodes: int, seed: int) -> DataFrame:
-    n_planes = max(0, round(np.log2(max(n_nodes, 1) / PER_SIDE)))
+def _sides(nodes: DataFrame, n_planes: int, n_sets: int, seed: int) -> DataFrame:
+    """Each node once per set of random planes; nodes on the same side of all planes of a set share a ``key``."""
 
     def sides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys = []
             for unit in map(np.frombuffer, batch["unit"]):
-                planes = _planes(len(unit), n_planes, seed)
-                bits = (unit @ planes > 0).reshape(PLANE_SETS, n_planes)
+                bits = (unit @ _planes(len(unit), n_planes * n_sets, seed) > 0).reshape(n_sets, n_planes)
                 keys.append(bits @ (1 << np.arange(n_planes, dtype=np.int64)))
             batch["sides"] = keys
             yield batch
 
     dealt = nodes.select("node", "unit").mapInPandas(sides, "node long, unit binary, sides array<long>")
-    dealt = dealt.select("node", "unit", F.posexplode("sides").alias("set", "side")).select(
-        "node", "unit", F.xxhash64("set", "side", F.length("unit")).alias("key"), F.lit(-2.0).alias("floor"))
+    return dealt.select("node", "unit", F.posexplode("sides").alias("set", "side")).select(
+        "node", "unit", F.xxhash64("set", "side", F.length("unit")).alias("key"))
+
+
+def _plane_count(n_nodes: int, per_side: int) -> int:
+    return max(0, round(np.log2(max(n_nodes, 1) / per_side)))
+
+
+def _first_lists(nodes: DataFrame, n_nodes: int, seed: int) -> DataFrame:
+    dealt = _sides(nodes, _plane_count(n_nodes, PER_SIDE), PLANE_SETS, seed).withColumn("floor", F.lit(-2.0))
     return _shortened(_nearest_in_blocks(_parted(dealt, "key", 8 * PER_SIDE)))
 
 
@@ -120,7 +135,7 @@ _PLANES: dict[tuple[int, int, int], np.ndarray] = {}
 def _planes(dimension: int, n_planes: int, seed: int) -> np.ndarray:
     key = (dimension, n_planes, seed)
     if key not in _PLANES:
-        _PLANES[key] = np.random.default_rng(seed).normal(size=(dimension, PLANE_SETS * n_planes))
+        _PLANES[key] = np.random.default_rng(seed).normal(size=(dimension, n_planes))
     return _PLANES[key]
 
 
@@ -170,6 +185,64 @@ def neighbour_graph(nodes: DataFrame, cosine: float, seed: int = 9) -> DataFrame
     return graph
 
 
+def _spanning(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """As few of the links in a symmetric matrix as connect all that belongs together."""
+    unseen = linked.any(axis=1)
+    while unseen.any():
+        frontier = [int(np.argmax(unseen))]
+        unseen[frontier[0]] = False
+        while frontier:
+            i = frontier.pop()
+            new = np.flatnonzero(linked[i] & unseen).tolist()
+            unseen[new] = False
+            frontier += new
+            yield from ((i, j) for j in new)
+
+
+def plane_sets(cosine: float, n_planes: int) -> int:
+    """Sets of planes after which vectors at ``cosine`` have shared a side but for a chance of ``MISSED``."""
+    shared = (1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi) ** n_planes
+    return 1 if shared >= 1 else ceil(log(MISSED) / log1p(-shared))
+
+
+def _bridges(nodes: DataFrame, roots: DataFrame, cosine: float, seed: int = 10) -> DataFrame:
+    """Links (``a``, ``b``) between nodes of different groups, enough to connect all groups that are linked.
+
+    On a crowded side, nodes of its largest group are compared with the others only, not with each other.
+    """
+
+    def compare(block: list[tuple]) -> list[tuple]:
+        names, groups = np.array([r[1] for r in block]), np.array([r[2] for r in block])
+        x = np.stack([np.frombuffer(r[3], np.float32) for r in block])
+        linked = (x @ x.T >= cosine - MARGIN) & (groups[:, None] != groups)
+        return [(int(names[i]), int(names[j])) for i, j in _spanning(linked)]
+
+    def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["unit"] = [np.frombuffer(u).astype(np.float32).tobytes() for u in batch["unit"]]
+            yield batch
+
+    n_planes = _plane_count(nodes.count(), JOINED_PER_SIDE)
+    dealt = _sides(nodes, n_planes, plane_sets(cosine, n_planes), seed).select("node", "key")
+    dealt = stored(dealt.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "vector-sides")
+    sizes = dealt.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest")).where("n > largest.n")
+    parts = lambda n: F.when(F.col("n") <= JOINED_BLOCK, 0).otherwise(F.ceil(2 * n / JOINED_BLOCK))
+    sizes = sizes.select("key", F.col("largest.root").alias("largest"), parts(F.col("largest.n")).alias("settled"),
+                         parts(F.col("n") - F.col("largest.n")).alias("open"))
+    # Sides that grow with the corpus are joined by shuffle at every size, never broadcast.
+    members = dealt.join(sizes.hint("merge"), "key")
+    in_largest, draw, last = F.col("root") == F.col("largest"), F.xxhash64("node", "key"), F.col("settled") + F.col("open") - 1
+    part = F.when(F.col("open") == 0, 0).when(in_largest, F.pmod(draw, "settled")).otherwise(F.col("settled") + F.pmod(draw, "open"))
+    others = F.when(F.col("open") == 0, F.array(F.lit(0).cast("long"))).otherwise(
+        F.sequence(F.when(in_largest, F.col("settled")).otherwise(0), last))
+    members = members.select("node", "root", "key", part.alias("part"), F.explode(others).alias("other"))
+    block = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
+    units = nodes.select("node", "unit").mapInPandas(single, "node long, unit binary")
+    members = members.select("node", "root", block.alias("block")).join(units, "node")
+    return in_blocks(members.select("block", "node", "root", "unit"), compare, "a long, b long")
+
+
 def _links(groups: DataFrame, cosine: float) -> DataFrame:
     """Compare each group in full. Rows with ``b`` are links that connect all that belongs together;
     rows without it say how many other vectors ``a`` is linked with in one block."""
@@ -182,17 +255,7 @@ def _links(groups: DataFrame, cosine: float) -> DataFrame:
         if sides.min() != sides.max():
             linked &= sides[:, None] != sides
         out = [(a, None, n) for a, n in zip(nodes.tolist(), (linked @ copies).tolist()) if n]
-        unseen = linked.any(axis=1)
-        while unseen.any():
-            frontier = [int(np.argmax(unseen))]
-            unseen[frontier[0]] = False
-            while frontier:
-                i = frontier.pop()
-                new = np.flatnonzero(linked[i] & unseen)
-                unseen[new] = False
-                frontier += new.tolist()
-                out += [(int(nodes[i]), int(nodes[j]), None) for j in new]
-        return out
+        return out + [(int(nodes[i]), int(nodes[j]), None) for i, j in _spanning(linked)]
 
     parts = groups.groupBy("root").agg(F.when(F.count("*") <= BLOCK, 1).otherwise(F.ceil(2 * F.count("*") / BLOCK)).alias("parts"))
     # Each two parts of a group meet in one block; parts of a pair are also compared within themselves once.
@@ -213,6 +276,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     rows, nodes = _nodes(vectors)
     graph = neighbour_graph(nodes, cosine)
     roots = connected_components(graph.where(F.col("cosine") >= cosine - MARGIN))
+    bridges = _bridges(nodes, roots, cosine)
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(bridges))
     roots = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     links = stored(_links(nodes.join(roots, "node"), cosine), "vector-links")
     counts = links.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

@@ -75,6 +75,28 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def _close_to(centre, cosine, rng):
+    """A random vector of length 1 at exactly ``cosine`` to ``centre``."""
+    off = rng.normal(size=len(centre))
+    off -= off @ centre * centre
+    return cosine * centre + np.sqrt(1 - cosine**2) * off / np.linalg.norm(off)
+
+
+def test_dense_groups_of_vectors_linked_with_each_other(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    first = np.eye(32)[0]
+    second = _close_to(first, 0.965, rng)
+    x = np.array([_close_to(c, 0.9985, rng) for c in (first, second) for _ in range(40)] + [_close_to(first, 0.5, rng) for _ in range(40)])
+    linked = x @ x.T >= 0.95
+    np.fill_diagonal(linked, False)
+    assert linked[:40, 40:80].any() and not linked[80:].any()
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    want = {i: (int(linked[i].sum()), 0 if i < 80 else i) for i in range(len(x))}
+    for block in (4096, 16):
+        monkeypatch.setattr("arbiter.llm.near_vectors.JOINED_BLOCK", block)
+        assert {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()} == want
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000), ("b", "y", 1000)], "d string, s string, tokens long")
     got = {(r.d, r.s): r.budget for r in leaf_budgets(leaves, ["d", "s"], [{}, {}], F.lit(400), 2).collect()}

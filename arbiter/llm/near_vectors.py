@@ -2,12 +2,12 @@
 
 1. Equal vectors are one node. Each node gets a first list of neighbours from vectors that fall on the
    same side of random planes.
-2. Neighbours of a node are likely neighbours of each other: every round they are compared among
-   themselves, and each keeps its nearest. An audit compares a sample with all vectors; rounds go on until
-   it finds the nearest neighbours in their lists.
-3. Edges of the asked similarity form groups. A list that is full of near copies lacks neighbours further
-   off, so vectors of different groups are compared again: under so many sets of random planes that two
-   linked vectors meet with near certainty. Groups with a link between them are joined.
+2. Neighbours of a node are likely neighbours of each other: they are compared among themselves, and each
+   keeps its nearest. That settles most of a dense group at little cost.
+3. Edges of the asked similarity form groups. Lists miss some neighbours, and one that is full of near copies
+   lacks those further off, so vectors of different groups are compared again: under so many sets of random
+   planes that two linked vectors meet with near certainty, whatever the lists hold and however many vectors
+   there are. Groups with a link between them are joined.
 4. Each group is compared in full, in blocks: that gives every link and its exact cosine.
 """
 
@@ -36,10 +36,6 @@ JOINED_PER_SIDE = 1024
 JOINED_BLOCK = 4096
 #: Chance that two vectors at exactly the asked cosine never share a side when groups are joined.
 MISSED = 1e-7
-#: Vectors that the audit compares with all others, the recall it asks for, and rounds at most.
-AUDITED = 1000
-RECALL = 0.99
-ROUNDS = 8
 #: Single precision finds candidates this far below the threshold; double precision decides.
 MARGIN = 1e-4
 
@@ -149,40 +145,9 @@ def _round(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     return _shortened(graph.unionByName(_nearest_in_blocks(_parted(around, "centre", 4 * NEIGHBOURS).join(known, "node"))))
 
 
-def audit_recall(graph: DataFrame, nodes: DataFrame, cosine: float) -> float:
-    """Of a sample's nodes with a neighbour at ``cosine`` or more: the share whose nearest is in their list."""
-    sample = nodes.orderBy(F.xxhash64("node", F.lit(3)), "node").limit(AUDITED).select("node", "unit").toPandas()
-    if not len(sample):
-        return 1.0
-    asked, units = sample["node"].to_numpy(), [np.frombuffer(u) for u in sample["unit"]]
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = np.full(len(asked), -2.0)
-        for batch in batches:
-            found = [np.frombuffer(u) for u in batch["unit"]]
-            for size in {len(u) for u in found}:
-                mine, other = [i for i, u in enumerate(units) if len(u) == size], [i for i, u in enumerate(found) if len(u) == size]
-                if mine:
-                    cosines = np.stack([units[i] for i in mine]) @ np.stack([found[i] for i in other]).T
-                    cosines[asked[mine][:, None] == batch["node"].to_numpy()[other]] = -2
-                    best[mine] = np.maximum(best[mine], cosines.max(axis=1))
-        yield pd.DataFrame({"a": asked, "nearest": best})
-
-    truth = nodes.select("node", "unit").mapInPandas(compare, "a long, nearest double").groupBy("a").agg(F.max("nearest").alias("nearest"))
-    listed = graph.groupBy("a").agg(F.max("cosine").alias("listed"))
-    found = F.coalesce(F.col("listed") >= F.col("nearest") - MARGIN, F.lit(False)).cast("double")
-    share = truth.where(F.col("nearest") >= cosine).join(listed, "a", "left").agg(F.avg(found)).first()[0]
-    return 1.0 if share is None else share
-
-
-def neighbour_graph(nodes: DataFrame, cosine: float, seed: int = 9) -> DataFrame:
-    """Lists of nearest neighbours (``a``, ``b``, ``cosine``) of all nodes."""
-    graph = stored(_first_lists(nodes, nodes.count(), seed), "neighbours")
-    for _ in range(ROUNDS):
-        graph = stored(_round(graph, nodes), "neighbours")
-        if audit_recall(graph, nodes, cosine) >= RECALL:
-            break
-    return graph
+def neighbour_graph(nodes: DataFrame, seed: int = 9) -> DataFrame:
+    """Lists of near neighbours (``a``, ``b``, ``cosine``) of all nodes. They may lack some of the nearest."""
+    return stored(_round(stored(_first_lists(nodes, nodes.count(), seed), "neighbours"), nodes), "neighbours")
 
 
 def _spanning(linked: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -274,7 +239,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     non-finite parts are linked with nothing; vectors of different length are not compared.
     """
     rows, nodes = _nodes(vectors)
-    graph = neighbour_graph(nodes, cosine)
+    graph = neighbour_graph(nodes)
     roots = connected_components(graph.where(F.col("cosine") >= cosine - MARGIN))
     bridges = _bridges(nodes, roots, cosine)
     roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(bridges))

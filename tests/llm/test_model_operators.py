@@ -97,6 +97,18 @@ def test_dense_groups_of_vectors_linked_with_each_other(spark, monkeypatch):
         assert {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()} == want
 
 
+def test_rare_links_are_found_whatever_the_lists_hold(spark, monkeypatch):
+    monkeypatch.setattr("arbiter.llm.near_vectors.PLANE_SETS", 1)
+    monkeypatch.setattr("arbiter.llm.near_vectors.JOINED_PER_SIDE", 64)
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(6000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[:30] = [_close_to(v, 0.951, rng) for v in x[-30:]]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.component_id for r in near_vectors(table).where("n_links > 0").collect()}
+    assert got == {i: i for i in range(30)} | {5970 + i: i for i in range(30)}
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000), ("b", "y", 1000)], "d string, s string, tokens long")
     got = {(r.d, r.s): r.budget for r in leaf_budgets(leaves, ["d", "s"], [{}, {}], F.lit(400), 2).collect()}

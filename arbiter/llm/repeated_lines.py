@@ -2,13 +2,12 @@
 
 Lines are sorted into leaves by their number of words and their first words; words with a digit count
 as variable. Within a leaf a later word is a fixed part of a template if it stands at its place in several
-different lines, else a variable field. A template recurs if it stands in documents that differ
-otherwise: whole copies of a document are not boilerplate and are left to the removal of duplicates.
+different lines, else a variable field. A template recurs if it stands in enough documents that are no near
+duplicates of each other: copies of a document are not boilerplate and are left to the removal of duplicates.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections.abc import Iterator
 
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from arbiter.llm.near_duplicates import near_duplicates
 from arbiter.llm.tables import read, stored
 
 VARIABLE = "<*>"
@@ -51,21 +51,15 @@ def _leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per line that holds words, with its leaf and another line of the document.
-
-    ``companion`` is the smallest key among the document's other lines: copies of a document share it,
-    different documents do not.
-    """
+    """One row per line that holds words, with its leaf."""
     for batch in batches:
         rows = []
         for doc_id, text_hash, text in zip(*(batch[c].tolist() for c in ("doc_id", "text_hash", "text"))):
             lines = [(i, words) for i, words in enumerate(map(template_words, text.split("\n"))) if words]
             masked = [" ".join(words) for _, words in lines]
-            keys = [_key(m) for m in masked]
-            least = [*heapq.nsmallest(2, set(keys)), 0]
-            rows += [(None if doc_id != doc_id else doc_id, text_hash, i, k, m, least[least[0] == k], _leaf(words))
-                     for (i, words), k, m in zip(lines, keys, masked)]
-        out = pd.DataFrame(rows, columns=["doc_id", "text_hash", "place", "line_key", "line", "companion", "leaf"])
+            rows += [(None if doc_id != doc_id else doc_id, text_hash, i, _key(m), m, _leaf(words))
+                     for (i, words), m in zip(lines, masked)]
+        out = pd.DataFrame(rows, columns=["doc_id", "text_hash", "place", "line_key", "line", "leaf"])
         yield out.astype({"doc_id": "Int64"})
 
 
@@ -82,6 +76,13 @@ def _templates(lines: DataFrame, min_documents: int) -> DataFrame:
         "leaf", "line_key", F.xxhash64("leaf", F.to_json("fixed")).alias("template"))
 
 
+def _text_classes(texts: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The ``text_class`` of each text in ``hashes``: near duplicates share it."""
+    once = texts.select("text_hash", "text").dropDuplicates(["text_hash"]).join(hashes.hint("merge"), "text_hash", "left_semi")
+    once = stored(once.select(F.col("text_hash").alias("doc_id"), "text"), "texts-with-recurring-lines")
+    return near_duplicates(once).select(F.col("doc_id").alias("text_hash"), F.col("component_id").alias("text_class"))
+
+
 def repeated_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
     """Places (``places``, from 0) of the lines to drop, per ``doc_id`` and ``text_hash``."""
     texts = docs.where("text is not null").select(
@@ -89,18 +90,24 @@ def repeated_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
     leaves = texts.select("text").mapInPandas(_leaves, "leaf long").groupBy("leaf").agg(F.count("*").alias("n"))
     leaves = leaves.where(F.col("n") >= min_documents).select("leaf")
     lines = texts.mapInPandas(
-        _lines, "doc_id long, text_hash long, place int, line_key long, line string, companion long, leaf long")
+        _lines, "doc_id long, text_hash long, place int, line_key long, line string, leaf long")
     # Sides that grow with the corpus are joined by shuffle at every size, never broadcast.
     lines = stored(lines.join(leaves.hint("merge"), "leaf"), "recurring-lines")
     cases = lines.drop("line").join(_templates(lines, min_documents), ["leaf", "line_key"], "left").select(
-        "doc_id", "text_hash", "place", "companion", F.coalesce("template", "line_key").alias("template"))
+        "doc_id", "text_hash", "place", F.coalesce("template", "line_key").alias("template"))
     cases = stored(cases, "template-cases")
+    # Only templates in enough different texts can recur; only their texts need comparing.
+    holders = cases.groupBy("template", "text_hash").agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_id"))
+    often = holders.groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_documents)
+    holders = stored(holders.join(often.select("template").hint("merge"), "template"), "template-holders")
+    classes = _text_classes(texts, holders.select("text_hash").distinct())
     recurring = (
-        cases.groupBy("template", "companion")
-        .agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_id"))
+        holders.join(classes.hint("merge"), "text_hash")
+        .groupBy("template", "text_class")
+        .agg(F.sum("documents").alias("documents"), F.min("first_id").alias("first_id"))
         .groupBy("template")
-        .agg(F.count("*").alias("contexts"), F.sum("documents").alias("documents"), F.min("first_id").alias("first_id"))
-        .where((F.col("contexts") >= min_documents) & (3 * F.col("contexts") >= F.col("documents")))
+        .agg(F.count("*").alias("classes"), F.sum("documents").alias("documents"), F.min("first_id").alias("first_id"))
+        .where((F.col("classes") >= min_documents) & (3 * F.col("classes") >= F.col("documents")))
     )
     return (
         cases.join(recurring.select("template", "first_id"), "template")
@@ -124,7 +131,7 @@ def _without(texts: pd.Series, places: pd.Series) -> pd.Series:
 def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, count_as: str | None = None) -> DataFrame:
     """``docs`` with every recurring line dropped but for the document with the smallest id that holds it.
 
-    A line recurs if its template stands in ``min_documents`` documents that differ otherwise. All rows
+    A line recurs if its template stands in ``min_documents`` documents that are no near duplicates. All rows
     and columns stay (``text`` changes); ``count_as`` names a column for the number of dropped lines. NULL
     and empty texts stay as they are, and rows with equal id and text are treated alike.
     """

@@ -142,6 +142,18 @@ def test_repeated_lines(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def _own(name, n=12):
+    return " ".join(f"{name}{'abcdefghijklmnop'[i]}" for i in range(n))
+
+
+def test_a_shared_passage_of_several_lines_is_dropped(spark):
+    passage = "\n".join(f"shared {w} line of a made-up licence" for w in ("first", "second", "third", "fourth"))
+    own = [_own(f"{w}x") + "\n" + _own(f"{w}y", 16) for w in ("p", "q", "r", "s")]
+    docs = spark.createDataFrame([(i, f"{passage}\n{t}") for i, t in enumerate(own)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert got == dict(enumerate(own)) | {0: f"{passage}\n{own[0]}"}
+
+
 def test_fingerprints_estimate_weighted_similarity(spark, docs):
     rng = np.random.default_rng(3)
     texts = [" ".join(f"w{min(x, 400)}" for x in rng.zipf(1.3, 400)) for _ in range(60)] + [None, "", "é😀 a b c"]

@@ -97,17 +97,17 @@ def repeated_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
         "doc_id", "text_hash", "place", F.coalesce("template", "line_key").alias("template"))
     cases = stored(cases, "template-cases")
     # Only templates in enough different texts can recur; only their texts need comparing.
-    holders = cases.groupBy("template", "text_hash").agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_id"))
+    holders = cases.groupBy("template", "text_hash").agg(F.min("doc_id").alias("first_id"))
     often = holders.groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_documents)
     holders = stored(holders.join(often.select("template").hint("merge"), "template"), "template-holders")
     classes = _text_classes(texts, holders.select("text_hash").distinct())
     recurring = (
         holders.join(classes.hint("merge"), "text_hash")
         .groupBy("template", "text_class")
-        .agg(F.sum("documents").alias("documents"), F.min("first_id").alias("first_id"))
+        .agg(F.min("first_id").alias("first_id"))
         .groupBy("template")
-        .agg(F.count("*").alias("classes"), F.sum("documents").alias("documents"), F.min("first_id").alias("first_id"))
-        .where((F.col("classes") >= min_documents) & (3 * F.col("classes") >= F.col("documents")))
+        .agg(F.count("*").alias("classes"), F.min("first_id").alias("first_id"))
+        .where(F.col("classes") >= min_documents)
     )
     return (
         cases.join(recurring.select("template", "first_id"), "template")

@@ -154,6 +154,13 @@ def test_a_shared_passage_of_several_lines_is_dropped(spark):
     assert got == dict(enumerate(own)) | {0: f"{passage}\n{own[0]}"}
 
 
+def test_copies_of_one_document_do_not_keep_a_recurring_line(spark):
+    own = [_own(w, 16) for w in ("p", "q", "r", "s")]
+    rows = [(i, f"a shared line\n{t}") for i, t in enumerate(own)] + [(10 + i, f"a shared line\n{own[3]}") for i in range(40)]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: t.split("\n")[1] for i, t in rows} | {0: rows[0][1]}
+
+
 def test_fingerprints_estimate_weighted_similarity(spark, docs):
     rng = np.random.default_rng(3)
     texts = [" ".join(f"w{min(x, 400)}" for x in rng.zipf(1.3, 400)) for _ in range(60)] + [None, "", "é😀 a b c"]

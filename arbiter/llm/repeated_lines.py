@@ -1,7 +1,7 @@
 """Dropping lines that recur across documents, found with a tree of line templates.
 
 Lines are sorted into leaves by their number of words and their first words; words with a digit count
-as variable. Within a leaf a later word is a fixed part of a template if it stands at its place in several
+as variable if most others are plain words, so rows of numbers, dates or prices recur only as they stand. Within a leaf a later word is a fixed part of a template if it stands at its place in several
 different lines, else a variable field. A template recurs if it stands in enough documents that are no near
 duplicates of each other: copies of a document are not boilerplate and are left to the removal of duplicates.
 """
@@ -23,11 +23,13 @@ from arbiter.llm.tables import read, stored
 VARIABLE = "<*>"
 #: First words that lead to a leaf.
 DEPTH = 3
-#: Share of a line's later words that must be fixed for the line to count as a case of a template.
+#: Share of a line's later words that must be fixed for the line to count as a case of a template, and share
+#: of all its words that must be plain for those with a digit to count as variable.
 FIXED_SHARE = 0.7
 
 
 _ONE_DIGIT = re.compile(r"\d")
+_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _key(text: str) -> int:
@@ -35,9 +37,13 @@ def _key(text: str) -> int:
 
 
 def template_words(line: str) -> list[str]:
-    """Words of a line, those with a digit as ``<*>``."""
+    """Words of a line, those with a digit as ``<*>`` if enough plain words are left to tell lines apart."""
     words = line.split()
-    return [VARIABLE if _ONE_DIGIT.search(w) else w for w in words] if _ONE_DIGIT.search(line) else words
+    if not _ONE_DIGIT.search(line):
+        return words
+    masked = [VARIABLE if _ONE_DIGIT.search(w) else w for w in words]
+    plain = sum(_LETTER.search(w) is not None for w in masked)
+    return masked if plain >= FIXED_SHARE * len(words) else words
 
 
 def _leaf(words: list[str]) -> int:
@@ -68,7 +74,7 @@ def _templates(lines: DataFrame, min_documents: int) -> DataFrame:
     distinct = lines.select("leaf", "line_key", "line").dropDuplicates(["leaf", "line_key"])
     words = F.split("line", " ")
     later = distinct.select("leaf", "line_key", (F.size(words) - DEPTH).alias("n_later"), F.posexplode(words).alias("at", "word"))
-    later = later.where(F.col("at") >= DEPTH)
+    later = later.where((F.col("at") >= DEPTH) & ~F.col("word").rlike(r"\p{Nd}"))
     fixed = later.groupBy("leaf", "at", "word").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_documents)
     kept = later.join(fixed.drop("lines"), ["leaf", "at", "word"]).groupBy("leaf", "line_key", "n_later").agg(
         F.sort_array(F.collect_list(F.struct("at", "word"))).alias("fixed"))

@@ -161,6 +161,12 @@ def test_copies_of_one_document_do_not_keep_a_recurring_line(spark):
     assert got == {i: t.split("\n")[1] for i, t in rows} | {0: rows[0][1]}
 
 
+def test_rows_of_numbers_are_no_recurring_line(spark):
+    row = lambda i: f"{1990 + i} {7 * i} {i}\n0 0 0 {i} 0 0 0 0 0 0\n$ {i}.50"
+    docs = spark.createDataFrame([(i, f"{_own(w, 16)}\n{row(i)}") for i, w in enumerate("pqrst")], "doc_id long, text string")
+    assert drop_repeated_lines(docs, count_as="dropped").where("dropped > 0").count() == 0
+
+
 def test_fingerprints_estimate_weighted_similarity(spark, docs):
     rng = np.random.default_rng(3)
     texts = [" ".join(f"w{min(x, 400)}" for x in rng.zipf(1.3, 400)) for _ in range(60)] + [None, "", "é😀 a b c"]

@@ -147,8 +147,8 @@ def _own(name, n=12):
 
 
 def test_a_shared_passage_of_several_lines_is_dropped(spark):
-    passage = "\n".join(f"shared {w} line of a made-up licence" for w in ("first", "second", "third", "fourth"))
-    own = [_own(f"{w}x") + "\n" + _own(f"{w}y", 16) for w in ("p", "q", "r", "s")]
+    passage = "\n".join(f"shared {w} line of a made-up licence" for w in _own("part").split())
+    own = [" ".join(_own(f"{w}{i}", 16) for i in "xyz") for w in ("p", "q", "r", "s")]
     docs = spark.createDataFrame([(i, f"{passage}\n{t}") for i, t in enumerate(own)], "doc_id long, text string")
     got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert got == dict(enumerate(own)) | {0: f"{passage}\n{own[0]}"}

@@ -26,7 +26,6 @@ from __future__ import annotations
 import json
 import math
 import re
-import sys
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -64,8 +63,19 @@ _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 # ---------------------------------------------------------------- Python path
-# A legal reply may hold an integer of any length.
-sys.set_int_max_str_digits(0)
+#: Integers with more digits stay text: Python refuses to convert longer ones, though JSON allows any length.
+LONGEST_INTEGER = 600
+#: Marks such digits while their value is written as JSON text again.
+_DIGITS = "\u0000digits "
+_QUOTED_DIGITS = re.compile(re.escape(json.dumps(_DIGITS)[:-1]) + r'(-?[0-9]+)"')
+
+
+class _LongInteger(str):
+    """The digits of an integer too long to convert."""
+
+
+def _integer(digits: str) -> int | _LongInteger:
+    return int(digits) if len(digits) <= LONGEST_INTEGER else _LongInteger(_DIGITS + digits)
 
 
 def _text(s: str) -> str:
@@ -78,6 +88,8 @@ def _kind(v) -> str:
         return "object"
     if isinstance(v, list):
         return "array"
+    if isinstance(v, _LongInteger):
+        return "number"
     if isinstance(v, str):
         return "string"
     if isinstance(v, bool):
@@ -88,7 +100,7 @@ def _kind(v) -> str:
 
 
 def _score(x):
-    if isinstance(x, bool):
+    if isinstance(x, (bool, _LongInteger)):
         return None
     if isinstance(x, str):
         if not DECIMAL_TEXT.fullmatch(x):
@@ -104,12 +116,12 @@ def _score(x):
 
 
 def decode_text(text: str | None) -> dict | None:
-    """Decode one reply the way the evaluation always has: ``json.loads``."""
+    """Decode one reply with ``json.loads``; integers may have any number of digits."""
     if text is None:
         return None
     out = dict.fromkeys(DECODED_FIELDS)
     try:
-        v = json.loads(text)
+        v = json.loads(text, parse_int=_integer)
     except (json.JSONDecodeError, RecursionError) as e:
         out.update(valid=False, has_answer=False, error=str(e))
         return out
@@ -118,17 +130,18 @@ def decode_text(text: str | None) -> dict | None:
         if "answer" in v:
             a = v["answer"]
             out["has_answer"] = True
-            if a is None or isinstance(a, str):
+            if a is None or isinstance(a, str) and not isinstance(a, _LongInteger):
                 out["answer"] = a if a is None else _text(a)
             else:
-                out["answer"] = _text(json.dumps(a, ensure_ascii=False, separators=(",", ":")))
+                plain = json.dumps(a, ensure_ascii=False, separators=(",", ":"))
+                out["answer"] = _text(_QUOTED_DIGITS.sub(r"\1", plain))
         b = v.get("best_answer")
-        out["best_answer"] = _text(b) if isinstance(b, str) else None
+        out["best_answer"] = _text(b) if _kind(b) == "string" else None
         for s in SCORE_SERIES:
             out[s] = _score(v.get(s))
         for r in REASONING_FIELDS:
             x = v.get(r)
-            out[r] = _text(x) if isinstance(x, str) else None
+            out[r] = _text(x) if _kind(x) == "string" else None
     return out
 
 

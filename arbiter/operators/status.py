@@ -38,7 +38,6 @@ from arbiter.schemas import VERDICT_FIELDS
 
 STAGE_ALIASES = {"fine_tuned": "F", "base": "B", "judge": "J"}
 DEAD_LETTER_STATUSES = ("answer_bad_json", "judge_bad_json")
-ANSWER_FAILURES = ("call_failed", "empty_response", "answer_bad_json", "answer_missing")
 JUDGE_ERROR_PREFIX = "Evaluation JSON error: "
 
 
@@ -233,18 +232,14 @@ def answers_parsed() -> F.Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def judge_inputs(outcomes: DataFrame, separator: str = "", ready: F.Column | None = None) -> DataFrame:
+def judge_inputs(outcomes: DataFrame, separator: str = "") -> DataFrame:
     """The judge's user text for records whose two answers both parsed.
 
-    By default the records are those whose status is past the answer checks and
-    not pending; pass ``ready`` to choose others (the live evaluation uses
-    ``answers_parsed()`` before any judge reply exists). Five labelled parts are
-    joined by ``separator`` (none by default); a NULL part prints as ``None``.
+    What became of the judge call does not matter, so a record that still waits for
+    its verdict is included. Five labelled parts are joined by ``separator`` (none by
+    default); a NULL part prints as ``None``.
     """
-    if ready is None:
-        ready = ~F.col("status").isin("pending", *ANSWER_FAILURES)
-    ready = outcomes.where(ready)
-    sections = with_sections(ready)
+    sections = with_sections(outcomes.where(answers_parsed()))
 
     def part(label, c):
         return [F.lit(label), F.coalesce(c, F.lit("None"))]

@@ -76,7 +76,7 @@ def evaluate(
 
     # Answers are decoded once, stored, and reused for the judge inputs and the final status.
     first = store(status.answer_outcomes(taken, answers), f"{folder}/answer_outcomes")
-    judge_in = status.judge_inputs(first, separator, ready=status.answers_parsed())
+    judge_in = status.judge_inputs(first, separator)
     judge_requests = inference.judge_requests(tables.runs, judge_in, tables.deployments, max_completion_tokens)
     judged = store(inference.generate(judge_requests, backend), f"{folder}/stages/judge")
 

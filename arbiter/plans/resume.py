@@ -72,7 +72,7 @@ def resume(spark: SparkSession, runs: DataFrame, records_df: DataFrame, deployme
         ["run_id", "record_index", "stage"], "left_semi",
     )
     o = status.record_outcomes(runs, records_df, replies)
-    judge_req = inference.judge_requests(runs, status.judge_inputs(o, ready=status.answers_parsed()), deployments).join(
+    judge_req = inference.judge_requests(runs, status.judge_inputs(o), deployments).join(
         todo.where(F.col("stage") == "judge").select("run_id", "record_index"), ["run_id", "record_index"], "left_semi"
     )
     requests = answer_req.unionByName(judge_req)

@@ -5,9 +5,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from arbiter.functions.replies import decode_text
+from arbiter.functions.replies import decode_text, with_decoded
 from arbiter.operators.ranking import global_rank
-from arbiter.sources.jsonl import scan_records
+from arbiter.sources.jsonl import scan_records, split_sizes, with_line_numbers
 
 LINE = json.dumps({"messages": [{"role": "user", "content": "made up"}], "reference_answer": {"answer": "a"}})
 
@@ -20,11 +20,31 @@ def test_ranks_have_no_gaps_over_many_partitions(spark, scratch):
     assert tuple(ranked.agg(F.min("rank"), F.max("rank"), F.count_distinct("rank")).first()) == (1, n, n)
 
 
-@pytest.mark.parametrize("bad", ["5", "null", "[]", "", '{"messages": [', "text"])
-def test_malformed_lines_fail_a_count(spark, tmp_path, bad):
+@pytest.mark.parametrize("bad", ["5", "null", "[]", "", '{"messages": [', "text", LINE + " tail", LINE + LINE, LINE.replace('"', "'")])
+def test_malformed_lines_fail_the_read(spark, tmp_path, bad):
     (tmp_path / "7.jsonl").write_text(f"{LINE}\n{bad}\n{LINE}\n")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="Malformed JSON Lines record"):
         scan_records(spark, str(tmp_path / "7.jsonl")).count()
+    with pytest.raises(Exception, match="Malformed JSON Lines record"):
+        scan_records(spark, str(tmp_path / "7.jsonl")).select("record_index").collect()
+
+
+def test_odd_but_legal_lines_are_read(spark, tmp_path):
+    lines = [LINE, f"  {LINE}\t", '{"extra": NaN, "extra": 1}', "{}"]
+    (tmp_path / "7.jsonl").write_text("\n".join(lines))
+    rows = scan_records(spark, str(tmp_path / "7.jsonl")).orderBy("record_index").collect()
+    assert [(r.record_index, r.messages is None) for r in rows] == [(0, False), (1, False), (2, True), (3, True)]
+
+
+def test_scans_that_split_a_file_differently_fail(spark):
+    lines = spark.createDataFrame([("f", 0, 0, "a"), ("f", 0, 1, "b"), ("f", 9, 1 << 33, "c")], "file string, block long, _mid long, value string")
+    sizes = split_sizes(lines)
+    assert [r.line_number for r in with_line_numbers(lines, sizes).orderBy("value").collect()] == [0, 1, 2]
+    one_split = split_sizes(lines.withColumn("block", F.lit(0).cast("long")))
+    fewer_lines = sizes.where("block = 0").withColumn("_n", F.lit(1))
+    for other in (one_split, fewer_lines):
+        with pytest.raises(Exception, match="split this file differently"):
+            with_line_numbers(lines, other).collect()
 
 
 def test_paths_with_encoded_characters(spark, tmp_path):
@@ -38,7 +58,17 @@ def test_paths_with_encoded_characters(spark, tmp_path):
     assert scan_records(spark, str(folder)).first().run_id == 7
 
 
-def test_long_integers_and_lone_surrogates_decode():
-    digits = "9" * 5000
-    assert decode_text('{"answer": %s}' % digits)["answer"] == digits
+def test_integers_of_any_length_decode_on_workers(spark):
+    digits = "-" + "9" * 5000
+    replies = ['{"answer": %s}' % digits, '{"answer": ["a", {"b": %s}]}' % digits, digits,
+               '{"best_answer": %s, "base_answer_score": %s, "reference_answer_score": 0.5}' % (digits, digits)]
+    df = spark.createDataFrame(list(enumerate(replies)), "i int, content string").repartition(4)
+    rows = [r.d for r in with_decoded(df, F.col("content"), "d").orderBy("i").collect()]
+    assert [r.valid for r in rows] == [True] * 4
+    assert [r.kind for r in rows] == ["object", "object", "number", "object"]
+    assert rows[0].answer == digits and rows[1].answer == '["a",{"b":%s}]' % digits
+    assert (rows[3].best_answer, rows[3].base_answer_score, rows[3].reference_answer_score) == (None, None, 0.5)
+
+
+def test_lone_surrogates_decode():
     assert decode_text('{"answer": "a\\ud800b", "x": NaN}')["answer"] == "a?b"

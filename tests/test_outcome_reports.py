@@ -53,9 +53,9 @@ def test_judge_input_and_attached_answers(env):
     for key, s in ev.status.items():
         rec = by_key[key]
         sec = sections(rec["messages"], rec["reference_answer"])
-        ft = _answer(ev.final[key + ("fine_tuned",)])[1] if key + ("fine_tuned",) in ev.final else None
-        pv = _answer(ev.final[key + ("base",)])[1] if key + ("base",) in ev.final else None
-        if s not in ("pending", "call_failed", "empty_response", "answer_bad_json", "answer_missing"):
+        ft_outcome, ft = _answer(ev.final[key + ("fine_tuned",)]) if key + ("fine_tuned",) in ev.final else (None, None)
+        pv_outcome, pv = _answer(ev.final[key + ("base",)]) if key + ("base",) in ev.final else (None, None)
+        if ft_outcome == pv_outcome == "ok":
             parts = [("question: ", sec["question"]), ("reference_answer: ", sec["reference_text"]),
                      ("base_answer: ", pv), ("fine_tuned_answer: ", ft), ("context: ", sec["full_message"])]
             want_inputs.append(key + ("".join(label + ("None" if v is None else v) for label, v in parts),))
@@ -68,6 +68,19 @@ def test_judge_input_and_attached_answers(env):
     assert unanswered == sorted(((k[0], k[1]) for k in (a[:2] for a in want_answers if a[3] == "")), key=repr)
 
 
+def test_records_without_a_verdict_get_a_judge_input(spark):
+    # Made-up record and replies: both answers parse, and the judge was never asked.
+    record = (1, 7, 0, [("user", "Do it.\nQuestion:\nWhy?\nAnswer")], ("Because.",))
+    records = spark.createDataFrame([record], "record_id long, run_id long, record_index long, "
+                                    "messages array<struct<role:string,content:string>>, reference_answer struct<answer:string>")
+    answers = spark.createDataFrame([(7, 0, s, True, '{"answer": "%s"}' % s, None) for s in ("fine_tuned", "base")],
+                                    "run_id long, record_index long, stage string, success boolean, content string, error string")
+    o = status.outcomes_from_results(records, answers)
+    assert [r.status for r in o.collect()] == ["pending"]
+    assert [r.judge_input for r in status.judge_inputs(o).collect()] == [
+        "question: Why?reference_answer: Because.base_answer: basefine_tuned_answer: fine_tunedcontext: Question:\nWhy?\nAnswer"]
+
+
 def test_parse_verdict(env):
     _, _, o, ev = env
     got = {(r.run_id, r.record_index) for r in status.parse_verdict(o).collect()}

@@ -156,7 +156,8 @@ def as_text(secrets: Column) -> Column:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts and a digest of those found by pattern, and all spans."""
     secrets = F.col("secrets")
-    known = F.filter(secrets, lambda s: s.kind.isin([p.kind for p in PATTERNS]))
-    counts = [F.size(F.filter(secrets, lambda s, k=p.kind: s.kind == k)).cast("long").alias(f"n_{p.kind}") for p in PATTERNS]
+    of_kind = lambda *kinds: F.filter(secrets, lambda s: s.kind.isin(*kinds))
+    known = of_kind(*[p.kind for p in PATTERNS])
+    counts = [F.size(of_kind(p.kind)).cast("long").alias(f"n_{p.kind}") for p in PATTERNS]
     return find_secrets(read(spark, folder, "documents")).select(
         "doc_id", *counts, F.sha2(as_text(known), 256).alias("base_sha256"), as_text(secrets).alias("spans"))

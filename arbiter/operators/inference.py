@@ -11,9 +11,9 @@ A backend turns a table of chat requests into a table of call results
   ``tasks`` partitions and each task makes its calls from ``threads`` threads,
   so at most ``tasks * threads`` calls are in flight across the cluster. One
   client is built per task. Any exception becomes ``success = False`` with its
-  message. A task retry repeats its calls (at-least-once delivery), so results
-  must be stored before they are used (see ``arbiter.plans.evaluate``) and
-  speculative execution must stay off.
+  message. A task retry repeats its calls (at-least-once delivery), so calls are
+  made in stored waves (``arbiter.plans.waves``) and speculative execution must
+  stay off.
 * ``EchoBackend`` is a deterministic ``ChatBackend`` client for tests and dry
   runs: answers echo the question, verdicts are derived from a hash.
 """
@@ -150,9 +150,16 @@ class ChatBackend(Backend):
     threads_per_task: int = 4
     pause_seconds: float = 0.0
 
+    @property
+    def n_threads(self) -> int:
+        return max(1, min(self.threads_per_task, self.max_workers))
+
+    @property
+    def n_tasks(self) -> int:
+        return max(1, self.max_workers // self.n_threads)
+
     def results(self, requests: DataFrame) -> DataFrame:
-        threads = max(1, min(self.threads_per_task, self.max_workers))
-        tasks = max(1, self.max_workers // threads)
+        threads, tasks = self.n_threads, self.n_tasks
         factory, pause = self.client_factory, self.pause_seconds
 
         def run_partition(batches):

@@ -11,6 +11,11 @@ SECTION_NAMES = ("question", "instructions", "full_message", "context_chunks", "
 LOADED_COLUMNS = ("record_id", "run_id", "record_index") + SECTION_NAMES + ("fine_tuned_answer", "base_answer")
 
 
+def loaded_columns(records: DataFrame) -> list[str]:
+    """The columns of loaded records; records read from files are known by run and position alone."""
+    return [c for c in LOADED_COLUMNS if c != "record_id" or c in records.columns]
+
+
 def with_sections(records: DataFrame) -> DataFrame:
     """Add the six extracted text columns in one projection."""
     return records.withColumns(text.section_columns())
@@ -18,14 +23,8 @@ def with_sections(records: DataFrame) -> DataFrame:
 
 def load_records(records: DataFrame) -> DataFrame:
     """The evaluation's first stage: records, their sections and two empty answers."""
-    return with_sections(records).select(
-        "record_id",
-        "run_id",
-        "record_index",
-        *SECTION_NAMES,
-        F.lit("").alias("fine_tuned_answer"),
-        F.lit("").alias("base_answer"),
-    )
+    empty = {"fine_tuned_answer": F.lit(""), "base_answer": F.lit("")}
+    return with_sections(records).withColumns(empty).select(*loaded_columns(records))
 
 
 def extract_section(records: DataFrame, name: str) -> DataFrame:

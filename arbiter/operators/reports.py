@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbiter.operators.ranking import global_rank
+from arbiter.operators.statistics import describe
 from arbiter.schemas import CANDIDATES, SCORE_SERIES
 
 HIGH_QUALITY_THRESHOLD = 0.8
@@ -69,24 +70,7 @@ def differences_long(scores: DataFrame) -> DataFrame:
 
 def score_describe(scores: DataFrame) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per run and series."""
-    long = scores_long(scores)
-    x = F.col("score")
-    q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = long.groupBy("run_id", "series").agg(
-        F.count(x).alias("n"),
-        F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("std"),
-        F.min(x).alias("min"),
-        q.alias("q"),
-        F.max(x).alias("max"),
-    )
-    return agg.select(
-        "run_id", "series", "n", "mean",
-        F.when(F.col("n") >= 2, F.col("std")).alias("std"),
-        "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
-        "max",
-    )
+    return describe(scores_long(scores), ("run_id", "series"), "score")
 
 
 def best_answer_distribution(scores: DataFrame) -> DataFrame:
@@ -209,6 +193,43 @@ def results_report(taken_runs: DataFrame, scores: DataFrame, dead: DataFrame) ->
     return fixed.unionByName(best)
 
 
+def saved_results_report(scores: DataFrame, dead: DataFrame) -> DataFrame:
+    """All that saved scores and bad responses tell about each run, one row per (run, metric, series).
+
+    A run appears with the metrics of whichever of the two tables holds rows of it. Shares are in percent of the
+    run's score rows; a statistic that is not defined has a NULL value. ``scores`` is read three times.
+    """
+
+    def rows(df: DataFrame, *values: tuple) -> DataFrame:
+        items = [F.struct(F.lit(m).alias("metric"), F.lit(s).alias("series") if isinstance(s, str) else s.alias("series"),
+                          F.col(c).cast("double").alias("value")) for m, s, c in values]
+        return df.select("run_id", F.inline(F.array(*items)))
+
+    short = {"reference_answer_score": "reference", "base_answer_score": "base", "fine_tuned_answer_score": "fine_tuned"}
+    statistics = ("mean", "std", "min", "q25", "q50", "q75", "max")
+    described = rows(score_describe(scores), ("count", F.col("series"), "n"), *[(s, F.col("series"), s) for s in statistics])
+
+    better = {"high": F.col("reference_answer_score") >= HIGH_QUALITY_THRESHOLD,
+              "wins": F.col("fine_tuned_answer_score") > F.col("base_answer_score")}
+    per_run = scores.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(name) for name, c in better.items()],
+        *[F.avg(F.col(a) - F.col(b)).alias(f"{short[a]}-{short[b]}") for a, b in MEAN_DIFF_PAIRS])
+    per_run = per_run.withColumns({f"{name}_pct": 100 * F.col(name) / F.col("rows") for name in better})
+    compared = rows(
+        per_run, ("score_rows", "", "rows"), ("high_quality_count", "reference_answer_score", "high"),
+        ("high_quality_pct", "reference_answer_score", "high_pct"), ("win_count", "fine_tuned>base", "wins"),
+        ("win_pct", "fine_tuned>base", "wins_pct"),
+        *[("mean_diff", f"{short[a]}-{short[b]}", f"`{short[a]}-{short[b]}`") for a, b in MEAN_DIFF_PAIRS])
+
+    best = best_answer_distribution(scores).withColumn("pct", 100 * F.col("share_of_rows"))
+    chosen = rows(best, ("best_answer_count", F.col("best_answer"), "n"), ("best_answer_pct", F.col("best_answer"), "pct"))
+
+    errors = error_breakdown(dead)
+    failed = rows(errors, ("error_count", F.col("error_key"), "n")).unionByName(
+        rows(errors.where("rank = 1"), ("bad_responses", "", "total")))
+    return described.unionByName(compared).unionByName(chosen).unionByName(failed)
+
+
 def run_leaderboard(runs: DataFrame, scores: DataFrame) -> DataFrame:
     """Runs ranked by fine-tuned win share, then verdict count, then run id."""
     per_run = scores.groupBy("run_id").agg(

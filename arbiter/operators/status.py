@@ -31,10 +31,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbiter.operators.records import LOADED_COLUMNS, SECTION_NAMES, taken_records, with_sections
+from arbiter.operators.records import loaded_columns, taken_records, with_sections
 from arbiter.functions.replies import ANSWER_PART, VERDICT_PART, with_decoded
 from arbiter.operators.replies import RECORD_KEY, answer_outcome, final_replies
-from arbiter.schemas import VERDICT_FIELDS
+from arbiter.schemas import SCORE_SERIES, VERDICT_FIELDS
 
 STAGE_ALIASES = {"fine_tuned": "F", "base": "B", "judge": "J"}
 DEAD_LETTER_STATUSES = ("answer_bad_json", "judge_bad_json")
@@ -119,16 +119,6 @@ def answer_outcomes(taken: DataFrame, answers: DataFrame) -> DataFrame:
     return decode_stages(taken.join(per, list(RECORD_KEY), "left"), ("F", "B"))
 
 
-def with_judge_results(outcomes: DataFrame, judged: DataFrame) -> DataFrame:
-    """Outcomes whose answers are already decoded, completed with the judge stage's results.
-
-    Only the judge replies are decoded here, so answer replies are never decoded twice.
-    """
-    j = stage_results(judged).select(*RECORD_KEY, "J")
-    joined = outcomes.drop("J", "status").join(j, list(RECORD_KEY), "left")
-    return decode_stages(joined, ("J",)).withColumn("status", status_expr())
-
-
 def record_outcomes(runs: DataFrame, records: DataFrame, replies: DataFrame) -> DataFrame:
     """Every taken record with its final F/B/J replies and its ``status``.
 
@@ -204,18 +194,17 @@ def dead_letters(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def attach_answers(outcomes: DataFrame) -> DataFrame:
-    """Loaded records with both parsed answers, only for records whose status is ok."""
+def attach_answers(outcomes: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Loaded records with both parsed answers, only for records whose status is ok.
+
+    ``also`` names further columns of the records to keep. Records read from files have no ``record_id``.
+    """
     ok = F.col("status") == "ok"
-    loaded = with_sections(outcomes)
-    return loaded.select(
-        "record_id",
-        "run_id",
-        "record_index",
-        *SECTION_NAMES,
-        F.when(ok, F.coalesce(F.col("F.decoded.answer"), F.lit(""))).otherwise(F.lit("")).alias("fine_tuned_answer"),
-        F.when(ok, F.coalesce(F.col("B.decoded.answer"), F.lit(""))).otherwise(F.lit("")).alias("base_answer"),
-    ).select(*LOADED_COLUMNS)
+    answers = {
+        name: F.when(ok, F.coalesce(F.col(f"{stage}.decoded.answer"), F.lit(""))).otherwise(F.lit(""))
+        for name, stage in (("fine_tuned_answer", "F"), ("base_answer", "B"))
+    }
+    return with_sections(outcomes).withColumns(answers).select(*loaded_columns(outcomes), *also)
 
 
 def filter_unanswered(answers: DataFrame) -> DataFrame:
@@ -232,6 +221,21 @@ def answers_parsed() -> F.Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def calls_made(outcomes: DataFrame) -> DataFrame:
+    """Model calls per record (``n_calls``): one per answer, and one for the judge if both answers parsed."""
+    made = [F.col("F").isNotNull(), F.col("B").isNotNull(), F.col("J").isNotNull() & answers_parsed()]
+    return outcomes.select("run_id", "record_index", sum((c.cast("long") for c in made), F.lit(0)).alias("n_calls")).where("n_calls > 0")
+
+
+def record_results(outcomes: DataFrame) -> DataFrame:
+    """What came of each record: status, question, both answers and the verdict; the last two only if all went well."""
+    verdict = ("best_answer", *SCORE_SERIES)
+    ok = F.col("status") == "ok"
+    with_verdict = outcomes.withColumns({c: F.when(ok, F.col(f"J.decoded.{c}")) for c in verdict})
+    return attach_answers(with_verdict, also=("status", *verdict)).select(
+        "run_id", "record_index", "status", "question", "fine_tuned_answer", "base_answer", *verdict)
+
+
 def judge_inputs(outcomes: DataFrame, separator: str = "") -> DataFrame:
     """The judge's user text for records whose two answers both parsed.
 

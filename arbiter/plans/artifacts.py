@@ -22,14 +22,14 @@ ARTIFACTS = ("scores", "answers", "bad_responses")
 
 def answers_with_nested(outcomes: DataFrame) -> DataFrame:
     """Attached answers plus each record's original nested columns."""
-    answers = status.attach_answers(outcomes)
-    nested = outcomes.select("run_id", "record_index", "messages", "reference_answer")
-    return answers.join(nested, ["run_id", "record_index"], "inner")
+    return status.attach_answers(outcomes, also=("messages", "reference_answer"))
 
 
-def save_run_results(spark: SparkSession, outcomes: DataFrame, root: str) -> DataFrame:
+def save_run_results(spark: SparkSession, outcomes: DataFrame, root: str, metrics: DataFrame | None = None) -> DataFrame:
     """Write the three artifacts of every run as a new version below ``root``; count rows read back.
 
+    Closing ``metrics`` per run are saved as well if given. ``outcomes`` is read once per artifact and should be stored.
+
     Each save goes to ``<root>/version=<n>/<artifact>/run_id=<id>/`` with ``n`` one more
     than any earlier version, and ends by writing ``manifest`` (the returned counts),
     which marks the version complete. A rerun therefore replaces every run's results
@@ -40,6 +40,8 @@ def save_run_results(spark: SparkSession, outcomes: DataFrame, root: str) -> Dat
     results.write_scores_csv(status.scores(outcomes), f"{base}/scores")
     results.write_answers_csv(answers_with_nested(outcomes), f"{base}/answers")
     results.write_bad_responses(status.dead_letters(outcomes), f"{base}/bad_responses")
+    if metrics is not None:
+        metrics.write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{base}/metrics")
     scores, _ = results.read_scores_csv(spark, f"{base}/scores")
     answers = spark.read.options(**results.CSV_READ).csv(f"{base}/answers")
     bad = results.read_bad_responses(spark, f"{base}/bad_responses")
@@ -97,4 +99,6 @@ def sink_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_run_results_job(spark: SparkSession, folder: str) -> DataFrame:
-    return save_run_results(spark, _outcomes(spark, folder), fresh_folder(spark, "run-results"))
+    outcomes = _outcomes(spark, folder)
+    outcomes.write.parquet(stored := fresh_folder(spark, "outcomes"))
+    return save_run_results(spark, spark.read.schema(outcomes.schema).parquet(stored), fresh_folder(spark, "run-results"))

@@ -1,22 +1,15 @@
 """The whole evaluation over a table of question records.
 
-Stages, each stored before it is used, so no model is ever asked twice for one
-record even though Spark may evaluate a plan more than once:
-
-1. take the records (run limits applied, negative limits rejected) and cut
-   their prompts into sections;
-2. ask the fine-tuned and base models (two calls per record) and **store** the
-   results;
-3. decode both answers; for records whose two answers parsed, build the judge
-   input, ask the judge (at most one call) and **store** the result;
-4. give every record its status and write the scores, the answers (every taken
+1. Take the records: run limits applied, negative limits rejected.
+2. Ask the fine-tuned and base models (two calls per record), then, for records whose two answers parsed, the judge
+   (at most one call). Calls of a live model are made in waves, each **stored** before the next, so that a failure
+   repeats few of them. A recorded backend has all results at hand, and the three stages are decoded in one pass.
+3. Store every record with its decoded replies and its status, and from that the scores, the answers (every taken
    record), the dead letters and the run metrics.
 
-Stored stages live in a folder below ``spark.checkpoint.dir`` (or one the caller
-names); a lost executor loses no stage. The Parquet tables are not partitioned by
-run: a store may hold millions of runs, and one folder per run would drown the
-file system in small files. Per-run folders exist only in the CSV/JSON export
-(``arbiter.sources.results``).
+Stored tables live in a folder below ``spark.checkpoint.dir`` (or one the caller names); a lost executor loses no
+stage. They are not partitioned by run: a store may hold millions of runs, and one folder per run would drown the
+file system in small files. Per-run folders exist only in the CSV/JSON export (``arbiter.sources.results``).
 """
 
 from __future__ import annotations
@@ -24,16 +17,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arbiter.config import DEFAULT_MAX_COMPLETION_TOKENS, fresh_folder
 from arbiter.operators import inference, records, status
 from arbiter.plans.artifacts import answers_with_nested
+from arbiter.plans.waves import call_in_waves
+from arbiter.storage import next_version
 from arbiter.tables import EvalTables
 
 
 @dataclass(frozen=True)
 class EvaluationOutput:
+    outcomes: DataFrame
     scores: DataFrame
     answers: DataFrame
     dead_letters: DataFrame
@@ -63,31 +58,27 @@ def evaluate(
     max_completion_tokens: int = DEFAULT_MAX_COMPLETION_TOKENS,
     separator: str = "",
 ) -> EvaluationOutput:
-    """Run the evaluation with ``backend`` and write its outputs below ``folder``."""
-    folder = folder or fresh_folder(spark, "evaluation")
-    taken = records.with_sections(records.taken_records(tables.runs, tables.records))
-    if isinstance(backend, inference.RecordedBackend) and not backend.already_final:
-        # Choose the final stored replies once (one shuffle of the replies) for both model stages.
-        finals = store(backend.final_results(), f"{folder}/stages/recorded")
-        backend = inference.RecordedBackend(finals, already_final=True)
-
-    answer_requests = inference.chat_requests(tables.runs, taken, tables.deployments, max_completion_tokens)
-    answers = store(inference.generate(answer_requests, backend), f"{folder}/stages/answers")
+    """Run the evaluation with ``backend`` and write its outputs below ``folder``.
 
-    # Answers are decoded once, stored, and reused for the judge inputs and the final status.
-    first = store(status.answer_outcomes(taken, answers), f"{folder}/answer_outcomes")
-    judge_in = status.judge_inputs(first, separator)
-    judge_requests = inference.judge_requests(tables.runs, judge_in, tables.deployments, max_completion_tokens)
-    judged = store(inference.generate(judge_requests, backend), f"{folder}/stages/judge")
-
-    calls = answers.unionByName(judged)
-    outcomes = store(status.with_judge_results(first, judged), f"{folder}/outcomes")
+    After a failure, a live evaluation of the same records with the same ``folder`` goes on where it stopped.
+    """
+    folder = folder or fresh_folder(spark, "evaluation")
+    taken = records.taken_records(tables.runs, tables.records)
+    if isinstance(backend, inference.RecordedBackend):
+        outcomes = status.outcomes_from_results(taken, backend.final_results())
+    else:
+        requests = inference.chat_requests(tables.runs, records.with_sections(taken), tables.deployments, max_completion_tokens)
+        answers = call_in_waves(requests, backend, f"{folder}/calls/answers")
+        judge_in = status.judge_inputs(status.answer_outcomes(taken, answers), separator)
+        requests = inference.judge_requests(tables.runs, judge_in, tables.deployments, max_completion_tokens)
+        judged = call_in_waves(requests, backend, f"{folder}/calls/judge")
+        outcomes = status.outcomes_from_results(taken, answers.unionByName(judged))
+
+    folder = f"{folder}/version={next_version(spark, folder, 'version')}"
+    outcomes = store(outcomes, f"{folder}/outcomes")
     scores = store(status.scores(outcomes), f"{folder}/scores")
     answers_table = store(answers_with_nested(outcomes), f"{folder}/answers")
     dead = store(status.dead_letters(outcomes), f"{folder}/bad_responses")
-    statuses = store(status.record_status(outcomes), f"{folder}/statuses")
+    statuses = status.record_status(outcomes)
     metrics = store(status.run_summary(tables.runs, statuses), f"{folder}/metrics")
-    per_record = calls.where(F.col("success").isNotNull()).groupBy("run_id", "record_index").agg(
-        F.count(F.lit(1)).alias("n_calls")
-    )
-    return EvaluationOutput(scores, answers_table, dead, metrics, statuses, per_record, folder)
+    return EvaluationOutput(outcomes, scores, answers_table, dead, metrics, statuses, status.calls_made(outcomes), folder)

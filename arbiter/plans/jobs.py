@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbiter.operators import calls, distributions, inference, records, replies, reports, rubric, status, trials
+from arbiter.operators import calls, comparisons, distributions, inference, records, replies, reports, rubric, status, trials
 from arbiter.config import fresh_folder, storage_root
 from arbiter.schemas import DEAD_LETTERS, VERDICT_FIELDS
 
@@ -391,3 +391,18 @@ def run_throughput(spark, folder):
 
 def length_score_correlation(spark, folder):
     return reports.length_score_correlation(_outcomes(_t(spark, folder), shared=True))
+
+
+# ------------------------------------------------------------------ comparisons across runs
+def model_ratings(spark, folder):
+    t = _t(spark, folder)
+    return comparisons.model_ratings(t.runs, _scores(t))
+
+
+def compare_fine_tunes(spark, folder):
+    t = _t(spark, folder)
+    return comparisons.compare_fine_tunes(t.runs, t.records, _scores(t))
+
+
+def answer_overlap(spark, folder):
+    return comparisons.answer_overlap(_outcomes(_t(spark, folder)))

@@ -9,11 +9,15 @@ the evaluation are the working copy.
 
 Each artifact is one dataset partitioned by ``run_id`` (``<root>/run_id=<id>/``),
 written to a folder that must not exist yet; nothing already stored is replaced.
+
+Files are found, read and matched with their headers as tables, so any number of
+runs can be read without their paths passing through the driver program.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from arbiter.schemas import DEAD_LETTERS, SCORES
-from arbiter.storage import scanned_file
+from arbiter.storage import qualified, scanned_file
 
 log = logging.getLogger(__name__)
 
@@ -41,24 +45,23 @@ BAD_RESPONSE_FILE = T.StructType([f for f in DEAD_LETTERS.fields if f.name != "r
 
 
 # ------------------------------------------------------------------ writing
-def _per_run_writer(df: DataFrame, one_file_per_run: bool):
-    if one_file_per_run:
-        df = df.repartition("run_id")
-    return df.write.mode("errorifexists").partitionBy("run_id")
+#: Records whose rows share a file. Runs with more records are written by several tasks.
+RECORDS_PER_FILE = 1_000_000
 
 
-def write_csv(df: DataFrame, root: str, one_file_per_run: bool = True) -> None:
-    """Write ``df`` as one headed CSV per run below ``root``.
+def _per_run_writer(df: DataFrame, position: str, records_per_file: int):
+    """A writer of one folder per run, split by record position so that no task writes a whole large run."""
+    part = F.floor(F.col(position) / records_per_file)
+    return df.repartition("run_id", part).write.mode("errorifexists").partitionBy("run_id")
 
-    ``one_file_per_run`` gathers each run's rows into one writer task so every run
-    gets a single file, as result viewers expect; turn it off for very large runs
-    to write in parallel (the run's folder then holds several headed parts).
-    """
-    _per_run_writer(df, one_file_per_run).options(**CSV_WRITE).csv(root)
+
+def write_csv(df: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+    """Write ``df`` as headed CSV per run below ``root``: one file, or several for a run with more records."""
+    _per_run_writer(df, "record_index", records_per_file).options(**CSV_WRITE).csv(root)
 
 
-def write_scores_csv(scores: DataFrame, root: str, one_file_per_run: bool = True) -> None:
-    write_csv(scores.select(*[f.name for f in SCORES.fields]), root, one_file_per_run)
+def write_scores_csv(scores: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+    write_csv(scores.select(*[f.name for f in SCORES.fields]), root, records_per_file)
 
 
 def answers_for_export(answers: DataFrame) -> DataFrame:
@@ -79,13 +82,13 @@ def answers_for_export_columns() -> tuple[str, ...]:
     )
 
 
-def write_answers_csv(answers: DataFrame, root: str, one_file_per_run: bool = True) -> None:
-    write_csv(answers_for_export(answers), root, one_file_per_run)
+def write_answers_csv(answers: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+    write_csv(answers_for_export(answers), root, records_per_file)
 
 
-def write_bad_responses(dead: DataFrame, root: str) -> None:
+def write_bad_responses(dead: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """One JSON object per dead letter; keys whose value is NULL are left out."""
-    _per_run_writer(dead.select(*[f.name for f in DEAD_LETTERS.fields]), True).option(
+    _per_run_writer(dead.select(*[f.name for f in DEAD_LETTERS.fields]), "line", records_per_file).option(
         "ignoreNullFields", "true"
     ).json(root)
 
@@ -96,114 +99,138 @@ def norm_path(c: F.Column) -> F.Column:
     return F.regexp_replace(c, r"^file:/+", "/")
 
 
-def _norm(p: str) -> str:
-    import re
-
-    return re.sub(r"^file:/+", "/", p).rstrip("/")
+def _files(spark: SparkSession, kind: str, path: str, glob: str, schema: str | T.StructType | None = None, **options: str) -> DataFrame | None:
+    """Rows of all files below ``path`` (which may hold wildcards) whose name matches ``glob``; None if there is none."""
+    reader = spark.read.format(kind).options(recursiveFileLookup="true", pathGlobFilter=glob, ignoreCorruptFiles="true", **options)
+    try:
+        return (reader.schema(schema) if schema else reader).load(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """Normalised paths of files below ``root`` (recursively) matching ``glob``; contents are not read."""
-    try:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", glob)
-            .load(root)
-            .select(norm_path(F.col("path")).alias("path"))
-        )
-    except AnalysisException:
+    listing = _files(spark, "binaryFile", root, glob)
+    if listing is None:
         return spark.createDataFrame([], "path string")
-    return listing.where(~F.element_at(F.split("path", "/"), -1).rlike(r"^[_.]"))
+    return listing.select(norm_path(F.col("path")).alias("path")).where(~F.element_at(F.split("path", "/"), -1).rlike(r"^[_.]"))
 
 
-def first_lines(spark: SparkSession, files: list[str]) -> DataFrame:
-    """The first line of each file, read on the executors."""
-    lines = spark.read.text(files).select(
+def _below(spark: SparkSession, root: str) -> F.Column:
+    """The parts of ``path`` below ``root``."""
+    start = len(re.sub(r"^file:/+", "/", qualified(spark, root)).rstrip("/")) + 2
+    return F.split(F.substring(F.col("path"), start, 1 << 30), "/")
+
+
+def first_lines(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """The first line of each file that has one."""
+    text = _files(spark, "text", path, glob)
+    if text is None:
+        return spark.createDataFrame([], "path string, first_line string")
+    lines = text.select(
         "value", norm_path(scanned_file()).alias("path"),
         F.col("_metadata.file_block_start").alias("b"), F.monotonically_increasing_id().alias("_mid"),
     )
     return lines.where(F.col("b") == 0).groupBy("path").agg(F.min_by("value", "_mid").alias("first_line"))
 
 
-def _run_id_col() -> F.Column:
-    return F.regexp_extract(scanned_file(), RUN_FROM_PATH, 1).cast("bigint")
+def log_problems(problems: DataFrame, most: int = 100) -> None:
+    """Log missing and unreadable files, the first ``most`` by name."""
+    for p in problems.orderBy("path").take(most):
+        log.warning("%s: %s", p.problem, p.path)
 
 
 # ------------------------------------------------------------------ reading
-def read_scores_csv(spark: SparkSession, root: str, schema: T.StructType = SCORES) -> tuple[DataFrame, list[str]]:
+#: Columns that a scores file may have; what it holds beyond them is not read.
+MAX_COLUMNS = 40
+
+
+def read_scores_csv(
+    spark: SparkSession, root: str, schema: T.StructType = SCORES, run_id_pattern: str = RUN_FROM_PATH
+) -> tuple[DataFrame, DataFrame]:
     """Every score row of every readable headed CSV below ``root``, cast by column name.
 
-    Files are grouped by their header and each group is read with the columns it
-    declares; columns a file lacks are NULL and score text that is not a number
-    is NULL. A file whose header has no ``record_index`` is not a scores file: it
-    is reported and skipped, as is a run folder without any CSV. Returns the rows
-    and the list of problems found.
+    ``run_id`` comes from each file's path. All files are read in one scan, their columns by position; each file's
+    header, joined by path, says which position holds which column. Columns a file lacks are NULL and score text
+    that is not a number is NULL. A file whose header has no ``record_index`` or names a column twice is not a
+    scores file: it is listed in the second result (``path``, ``problem``) and skipped.
+    """
+    names = F.transform(F.split(F.rtrim("first_line", F.lit("\r")), ","), lambda c: F.trim(c, F.lit('"')))
+    headers = first_lines(spark, root, "*.csv").select("path", names.alias("names"))
+    readable = F.array_contains("names", "record_index") & (F.size(F.array_distinct("names")) == F.size("names"))
+    problems = list_files(spark, root, "*.csv").join(headers.where(readable), "path", "left_anti").select(
+        "path", F.lit("unreadable scores file").alias("problem"))
+
+    places = [f"c{i}" for i in range(MAX_COLUMNS)]
+    raw = _files(spark, "csv", root, "*.csv", ", ".join(f"{c} string" for c in places), **CSV_READ)
+    if raw is None:
+        return spark.createDataFrame([], schema), problems
+    rows = raw.select(norm_path(scanned_file()).alias("path"), F.array(*places).alias("values")).join(headers.where(readable), "path")
+
+    def column(f: T.StructField) -> F.Column:
+        if f.name == "run_id":
+            return F.regexp_extract("path", run_id_pattern, 1).try_cast("bigint").alias("run_id")
+        at = F.array_position("names", f.name)
+        return F.when(at > 0, F.try_element_at("values", at.cast("int"))).try_cast(f.dataType).alias(f.name)
+
+    return rows.select(*[column(f) for f in schema.fields]), problems
+
+
+def read_json_files(spark: SparkSession, root: str, glob: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Objects of JSON files that hold one array each (over any lines) or one object per line, with their ``path``.
+
+    A file that is neither, or holds a part that is not JSON, is listed in the second result and skipped.
     """
-    files = [r.path for r in list_files(spark, root, "*.csv").collect()]
-    everything = [r.path for r in list_files(spark, root, "*").collect()]
-    base = _norm(root)
-    folders = {p[len(base) + 1:].split("/")[0] for p in everything if p.startswith(base + "/")}
-    with_csv = {p[len(base) + 1:].split("/")[0] for p in files if p.startswith(base + "/")}
-    problems = [f"no scores file in {base}/{d}" for d in sorted(folders - with_csv)]
-    out = spark.createDataFrame([], schema)
-    if files:
-        headers = {r.path: r.first_line for r in first_lines(spark, files).collect()}
-        groups: dict[tuple, list[str]] = {}
-        for path in files:
-            line = headers.get(path)
-            fields = [f.strip('"') for f in line.rstrip("\r").split(",")] if line else []
-            if "record_index" not in fields or len(set(fields)) != len(fields):
-                problems.append(f"unreadable scores file {path}")
-                continue
-            groups.setdefault(tuple(fields), []).append(path)
-        for header, paths in groups.items():
-            text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-            raw = spark.read.options(**CSV_READ).schema(text_schema).csv(paths)
-            cols = []
-            for f in schema.fields:
-                if f.name == "run_id":
-                    cols.append(_run_id_col().alias("run_id"))
-                elif f.name in header:
-                    c = F.col(f"`{f.name}`")
-                    cols.append((c if f.dataType == T.StringType() else c.try_cast(f.dataType)).alias(f.name))
-                else:
-                    cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-            out = out.unionByName(raw.select(*cols))
-    for p in problems:
-        log.warning(p)
-    return out, problems
-
-
-def _read_json_files(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame | None:
-    """JSON files that hold one array each (spanning any lines) or one object per line."""
-    heads = first_lines(spark, paths).select(
-        "path", F.substring(F.ltrim(F.col("first_line"), F.lit(" \t\r\n")), 1, 1).alias("h")
-    ).collect()
-    arrays = [r.path for r in heads if r.h == "["]
-    lines = [r.path for r in heads if r.h != "["]
-    out = None
-    for chosen, multi in ((arrays, "true"), (lines, "false")):
-        if chosen:
-            part = spark.read.schema(schema).option("multiLine", multi).json(chosen)
-            part = part.select("*", scanned_file().alias("_file"))
-            out = part if out is None else out.unionByName(part)
-    return out
-
-
-def read_bad_responses(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
-    """Dead letters from JSON files below ``root``, ``run_id`` from each file's folder.
-
-    A run without a file contributes nothing and is no error.
+    first = F.substring(F.ltrim("first_line", F.lit(" \t\r\n\ufeff")), 1, 1)
+    kinds = first_lines(spark, root, glob).select("path", (first == "[").alias("is_array"), first.isin("[", "{").alias("is_json"))
+    with_rest = T.StructType([*schema.fields, T.StructField("_rest", T.StringType())])
+    rows = []
+    for is_array in (True, False):
+        raw = _files(spark, "json", root, glob, with_rest, multiLine=str(is_array).lower(), columnNameOfCorruptRecord="_rest")
+        if raw is None:
+            nothing = spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("path", T.StringType())]))
+            return nothing, spark.createDataFrame([], "path string, problem string")
+        keyed = raw.select("*", norm_path(scanned_file()).alias("path"))
+        rows.append(keyed.join(kinds.where(F.col("is_json") & (F.col("is_array") == is_array)).select("path"), "path", "left_semi"))
+    both = rows[0].unionByName(rows[1])
+    # Values of another type than declared are NULL; only text that is no JSON leaves every field NULL.
+    no_json = F.col("_rest").isNotNull() & F.coalesce(*[F.col(f.name).cast("string") for f in schema.fields]).isNull()
+    broken = both.where(no_json & ~_is_json(F.col("_rest"))).select("path").distinct()
+    unreadable = kinds.where(~F.coalesce("is_json", F.lit(False))).select("path").unionByName(broken)
+    problems = unreadable.select("path", F.lit("unreadable JSON file").alias("problem"))
+    return both.join(broken, "path", "left_anti").select(*[f.name for f in schema.fields], "path"), problems
+
+
+def _is_json(text: F.Column) -> F.Column:
+    return F.try_parse_json(text).isNotNull()
+
+
+def read_bad_responses(spark: SparkSession, root: str, glob: str = "*.json", run_id_pattern: str = RUN_FROM_PATH) -> DataFrame:
+    """Dead letters from JSON files below ``root``, ``run_id`` from each file's path.
+
+    A run without a file contributes nothing and is no error; unreadable files are logged and skipped.
     """
-    files = [r.path for r in list_files(spark, root, glob).collect()]
-    rows = _read_json_files(spark, files, BAD_RESPONSE_FILE) if files else None
-    if rows is None:
-        return spark.createDataFrame([], DEAD_LETTERS)
+    rows, problems = read_json_files(spark, root, glob, BAD_RESPONSE_FILE)
+    log_problems(problems)
     return rows.select(
-        F.regexp_extract("_file", RUN_FROM_PATH, 1).cast("bigint").alias("run_id"),
-        *[f.name for f in BAD_RESPONSE_FILE.fields],
-    )
+        F.regexp_extract("path", run_id_pattern, 1).try_cast("bigint").alias("run_id"), *[f.name for f in BAD_RESPONSE_FILE.fields])
+
+
+def folders_without(spark: SparkSession, root: str, file: str, problem: str) -> DataFrame:
+    """Folders directly below ``root`` that hold files, but none with ``file`` in its path, as problems."""
+    files = list_files(spark, root).withColumn("part", _below(spark, root)).where(F.size("part") >= 2)
+    found = F.contains(F.array_join(F.slice("part", 2, F.size("part")), "/"), F.lit(file))
+    folders = files.groupBy(F.col("part")[0].alias("path")).agg(F.max(found).alias("found"))
+    return folders.where("not found").select("path", F.lit(problem).alias("problem"))
+
+
+def scan_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of all runs saved below ``root``, a folder each; missing and unreadable files are logged and skipped."""
+    rows, problems = read_scores_csv(spark, root)
+    log_problems(problems.unionByName(folders_without(spark, root, ".csv", "no scores file")))
+    return rows
 
 
 RESULT_FOLDER_NAMES = ("results", "test_results", "evaluation_results", "output")
@@ -221,29 +248,12 @@ def run_catalog(spark: SparkSession, root: str) -> DataFrame:
     lower-cased name contains "result". ``n_rows`` counts CSV rows without the
     header, and JSON array elements or JSON lines.
     """
-    base = _norm(root)
-    files = list_files(spark, root, "*")
-    rel = F.substring(F.col("path"), len(base) + 2, 1 << 30)
-    found = files.select("path", F.split(rel, "/").alias("seg")).where(F.size("seg") >= 2).select(
-        "path", F.col("seg")[0].alias("run"), F.col("seg")[1].alias("artifact")
-    ).where(is_result_folder(F.col("run")))
-    paths = [r.path for r in found.select("path").collect()]
-    counted = []
-    csv_paths = [p for p in paths if p.lower().endswith(".csv")]
-    json_paths = [p for p in paths if p.lower().endswith(".json")]
-    if csv_paths:
-        counted.append(spark.read.options(**CSV_READ).csv(csv_paths).select(scanned_file().alias("_file")))
-    if json_paths:
-        j = _read_json_files(spark, json_paths, BAD_RESPONSE_FILE)
-        if j is not None:
-            counted.append(j.select("_file"))
-    keyed = found.select("path", "run", "artifact")
-    if counted:
-        u = counted[0]
-        for c in counted[1:]:
-            u = u.unionByName(c)
-        per_file = u.groupBy(norm_path(F.col("_file")).alias("path")).agg(F.count(F.lit(1)).alias("n"))
-        keyed = keyed.join(per_file, "path", "left")
-    else:
-        keyed = keyed.withColumn("n", F.lit(0))
-    return keyed.groupBy("run", "artifact").agg(F.sum(F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("n_rows"))
+    files = list_files(spark, root).select("path", _below(spark, root).alias("part")).where(F.size("part") >= 2)
+    found = files.select("path", F.col("part")[0].alias("run"), F.col("part")[1].alias("artifact")).where(is_result_folder(F.col("run")))
+    paths = read_json_files(spark, root, "*.{json,JSON}", BAD_RESPONSE_FILE)[0].select("path")
+    tables = _files(spark, "csv", root, "*.{csv,CSV}", "first string", **CSV_READ)
+    if tables is not None:
+        paths = paths.unionByName(tables.select(norm_path(scanned_file()).alias("path")))
+    counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+    return found.join(counts, "path", "left").groupBy("run", "artifact").agg(
+        F.sum(F.coalesce("n", F.lit(0))).cast("bigint").alias("n_rows"))

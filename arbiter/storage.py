@@ -55,3 +55,9 @@ def committed(spark: SparkSession, path: str) -> bool:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority of its file system."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()

@@ -11,7 +11,7 @@ TABLE_NAMES = ("model_deployments", "eval_runs", "prompt_records", "model_replie
 
 @dataclass(frozen=True)
 class EvalTables:
-    """The five tables of an evaluation store.
+    """The tables of an evaluation store. A live evaluation needs no stored replies, and marks only serve audits.
 
     ``deployments`` is the fixed, tiny endpoint list (safe to broadcast); every other
     table grows with the number of records evaluated.
@@ -20,8 +20,8 @@ class EvalTables:
     deployments: DataFrame
     runs: DataFrame
     records: DataFrame
-    replies: DataFrame
-    marks: DataFrame
+    replies: DataFrame | None = None
+    marks: DataFrame | None = None
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

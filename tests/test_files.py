@@ -24,7 +24,7 @@ def test_scores_csv_round_trip(spark, scratch):
         files = [f for f in os.listdir(f"{scratch}/scores/run_id={run}") if f.endswith(".csv")]
         assert len(files) == 1
     back, problems = results.read_scores_csv(spark, f"{scratch}/scores")
-    assert problems == []
+    assert problems.count() == 0
     want = [tuple(None if v == "" else v for v in r) for r in rows]
     assert rows_of(back, [f.name for f in SCORES.fields], places=17) == sorted(want, key=repr)
 
@@ -45,7 +45,7 @@ def test_unreadable_scores_files_are_skipped(spark, scratch):
     back, problems = results.read_scores_csv(spark, f"{scratch}/s")
     got = sorted((r.run_id, r.record_index, r.best_answer, r.base_answer_score) for r in back.collect())
     assert got == [(1, 0, "base_answer", 0.5), (4, 5, "fine_tuned_answer", None)]
-    assert len(problems) == 2
+    assert [p.path.split("/")[-2] for p in problems.collect()] == ["run_id=2"]
 
 
 def test_bad_responses_round_trip(spark, scratch):

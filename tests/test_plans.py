@@ -1,11 +1,16 @@
 """The stored-stage evaluation, resuming, score upserts and the live backend path."""
 
+import sys
+
+import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from arbiter.operators import inference, status
 from arbiter.plans.evaluate import evaluate
 from arbiter.plans.resume import pending_calls, resume
 from arbiter.plans.upsert import ScoresStore
+from arbiter.plans.waves import call_in_waves
 from arbiter.schemas import REPLY_COLUMNS
 from arbiter.tables import read_tables
 from tests.brute import Evaluation
@@ -29,7 +34,7 @@ def test_live_backend_three_calls_at_most(spark, data_dir, scratch):
     backend = inference.echo_backend(max_workers=4, fail_every=7)
     out = evaluate(spark, t, backend, f"{scratch}/live")
     assert out.calls.agg(F.max("n_calls")).first()[0] <= 3
-    answers = spark.read.parquet(f"{scratch}/live/stages/answers")
+    answers = spark.read.parquet(f"{scratch}/live/calls/answers/results/*/*")
     assert answers.groupBy("run_id", "record_index", "stage").count().where("count > 1").count() == 0
     failed = answers.where(~F.col("success"))
     assert failed.where(F.col("error").isNull() | F.col("content").isNotNull()).count() == 0
@@ -37,6 +42,39 @@ def test_live_backend_three_calls_at_most(spark, data_dir, scratch):
     assert "ok" in statuses and "call_failed" in statuses
 
 
+class CountedClient:
+    """Writes down each call, and breaks its task at the thirtieth."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def complete(self, request):
+        user = request["messages"][-1]["content"]
+        with open(f"{self.folder}/calls", "a") as f:
+            f.write(user + "\n")
+        with open(f"{self.folder}/calls") as f:
+            if len(f.readlines()) == 30:
+                raise SystemExit("made-up crash of a task")
+        return user
+
+
+def test_a_failed_task_repeats_few_calls(spark, scratch):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    requests = spark.range(60).select(
+        F.lit(1).cast("long").alias("run_id"), F.col("id").alias("record_index"), F.lit("base").alias("stage"), F.lit("m").alias("model"),
+        F.array(F.struct(F.lit("user").alias("role"), F.col("id").cast("string").alias("content"))).alias("messages"),
+        F.lit(10).alias("max_completion_tokens"))
+    backend = inference.ChatBackend(lambda: CountedClient(scratch), max_workers=1)
+    with pytest.raises(Exception):
+        call_in_waves(requests, backend, f"{scratch}/ledger", calls_per_task=6)
+    results = call_in_waves(requests, backend, f"{scratch}/ledger", calls_per_task=6)
+    assert sorted((r.record_index, r.content) for r in results.collect()) == [(i, str(i)) for i in range(60)]
+    calls = open(f"{scratch}/calls").read().split()
+    assert len(set(calls)) == 60 and 60 < len(calls) <= 75
+    again = call_in_waves(requests, backend, f"{scratch}/ledger", calls_per_task=6)
+    assert again.count() == 60 and len(open(f"{scratch}/calls").read().split()) == len(calls)
+
+
 def test_resume_law(spark, data_dir, scratch):
     t = read_tables(spark, f"{data_dir}/odd")
     store = f"{scratch}/replies"

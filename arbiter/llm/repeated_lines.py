@@ -4,6 +4,10 @@ Lines are sorted into leaves by their number of words and their first words; wor
 as variable if most others are plain words, so rows of numbers, dates or prices recur only as they stand. Within a leaf a later word is a fixed part of a template if it stands at its place in several
 different lines, else a variable field. A template recurs if it stands in enough documents that are no near
 duplicates of each other: copies of a document are not boilerplate and are left to the removal of duplicates.
+
+Whether two texts are copies is read from min-max signatures of their five-word shingles. Templates with the same
+texts (as all lines of a copied document have) are settled together: one text is picked, its near duplicates are
+struck out, and the template recurs if enough texts can be picked this way.
 """
 
 from __future__ import annotations
@@ -11,13 +15,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import FloatType, StringType
 
-from arbiter.llm.near_duplicates import near_duplicates
+from arbiter.llm.near_duplicates import shingles
 from arbiter.llm.tables import read, stored
 
 VARIABLE = "<*>"
@@ -27,6 +32,11 @@ DEPTH = 3
 #: of all its words that must be plain for those with a digit to count as variable.
 FIXED_SHARE = 0.7
 
+#: Permutations of a signature; each gives its smallest and its largest hash.
+PERMUTATIONS = 64
+#: Texts count as different below this estimate: three standard errors under the similarity of near duplicates, 0.8.
+DIFFERENT = 0.7
+
 
 _ONE_DIGIT = re.compile(r"\d")
 _LETTER = re.compile(r"[^\W\d_]")
@@ -50,12 +60,6 @@ def _leaf(words: list[str]) -> int:
     return _key(" ".join([str(len(words)), *words[:DEPTH]]))
 
 
-def _leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        lines = (template_words(line) for text in batch["text"] for line in text.split("\n"))
-        yield pd.DataFrame({"leaf": [_leaf(words) for words in lines if words]}, dtype="int64")
-
-
 def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per line that holds words, with its leaf."""
     for batch in batches:
@@ -72,8 +76,9 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _templates(lines: DataFrame, min_documents: int) -> DataFrame:
     """The template of each distinct line: its fixed words and their places, as a hash."""
     distinct = lines.select("leaf", "line_key", "line").dropDuplicates(["leaf", "line_key"])
-    words = F.split("line", " ")
-    later = distinct.select("leaf", "line_key", (F.size(words) - DEPTH).alias("n_later"), F.posexplode(words).alias("at", "word"))
+    # The words are split before they are exploded, or every one of them would split the line again.
+    words = distinct.select("leaf", "line_key", F.split("line", " ").alias("words")).withColumn("n_later", F.size("words") - DEPTH)
+    later = words.select("leaf", "line_key", "n_later", F.posexplode("words").alias("at", "word"))
     later = later.where((F.col("at") >= DEPTH) & ~F.col("word").rlike(r"\p{Nd}"))
     fixed = later.groupBy("leaf", "at", "word").agg(F.count("*").alias("lines")).where(F.col("lines") >= min_documents)
     kept = later.join(fixed.drop("lines"), ["leaf", "at", "word"]).groupBy("leaf", "line_key", "n_later").agg(
@@ -82,41 +87,61 @@ def _templates(lines: DataFrame, min_documents: int) -> DataFrame:
         "leaf", "line_key", F.xxhash64("leaf", F.to_json("fixed")).alias("template"))
 
 
-def _text_classes(texts: DataFrame, hashes: DataFrame) -> DataFrame:
-    """The ``text_class`` of each text in ``hashes``: near duplicates share it."""
-    once = texts.select("text_hash", "text").dropDuplicates(["text_hash"]).join(hashes.hint("merge"), "text_hash", "left_semi")
-    once = stored(once.select(F.col("text_hash").alias("doc_id"), "text"), "texts-with-recurring-lines")
-    return near_duplicates(once).select(F.col("doc_id").alias("text_hash"), F.col("component_id").alias("text_class"))
+def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rng = np.random.default_rng(6)
+    times, plus = rng.integers(0, 2**64, (2, PERMUTATIONS), np.uint64)
+    for batch in batches:
+        signatures = []
+        for text in batch["text"]:
+            hashes, parts = shingles(text, 5), []
+            for start in range(0, len(hashes), 1024):
+                permuted = hashes[start : start + 1024, None] * (times | np.uint64(1)) + plus
+                parts.append((permuted.min(axis=0), permuted.max(axis=0)))
+            low, high = (np.array(x) for x in zip(*parts))
+            signatures.append(np.concatenate([low.min(axis=0), high.max(axis=0)]).astype(np.uint32).tobytes())
+        yield pd.DataFrame({"text_hash": batch["text_hash"], "signature": signatures})
+
+
+@F.pandas_udf(FloatType())
+def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Estimated similarity of two texts: the share of equal values in their signatures."""
+    first, second = (np.frombuffer(b"".join(s), np.uint32).reshape(len(s), 2 * PERMUTATIONS) for s in (a, b))
+    return pd.Series((first == second).mean(axis=1, dtype=np.float32))
+
+
+def _in_different_texts(texts: DataFrame, holders: DataFrame, wanted: int) -> DataFrame:
+    """The ``template``s of ``holders`` that stand in ``wanted`` texts of which none is a near duplicate of another."""
+    group = F.xxhash64(F.count("*"), F.sum(F.xxhash64("text_hash").cast("decimal(38)")), F.bit_xor(F.xxhash64("text_hash", F.lit(1))))
+    groups = stored(holders.groupBy("template").agg(F.count("*").alias("texts"), group.alias("group")).where(F.col("texts") >= wanted), "template-groups")
+    # Sides that grow with the corpus are joined by shuffle at every size, never broadcast.
+    one = groups.groupBy("group").agg(F.min("template").alias("template"))
+    left = stored(holders.join(one.hint("merge"), "template").select("group", "text_hash"), "template-texts")
+    needed = texts.select("text_hash", "text").join(left.select("text_hash").distinct().hint("merge"), "text_hash", "left_semi")
+    signatures = needed.dropDuplicates(["text_hash"]).mapInPandas(_signatures, "text_hash long, signature binary")
+    left = left.join(signatures.hint("merge"), "text_hash")
+    for _ in range(wanted - 1):
+        left = stored(left, "different-texts")
+        picked = left.groupBy("group").agg(F.min_by("signature", "text_hash").alias("picked"))
+        left = left.join(picked, "group").where(_similarity("signature", "picked") < DIFFERENT).drop("picked")
+    return groups.join(left.select("group").distinct().hint("merge"), "group", "left_semi").select("template")
 
 
 def repeated_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
     """Places (``places``, from 0) of the lines to drop, per ``doc_id`` and ``text_hash``."""
     texts = docs.where("text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    leaves = texts.select("text").mapInPandas(_leaves, "leaf long").groupBy("leaf").agg(F.count("*").alias("n"))
-    leaves = leaves.where(F.col("n") >= min_documents).select("leaf")
-    lines = texts.mapInPandas(
-        _lines, "doc_id long, text_hash long, place int, line_key long, line string, leaf long")
-    # Sides that grow with the corpus are joined by shuffle at every size, never broadcast.
+    lines = stored(texts.mapInPandas(
+        _lines, "doc_id long, text_hash long, place int, line_key long, line string, leaf long"), "lines")
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf")
     lines = stored(lines.join(leaves.hint("merge"), "leaf"), "recurring-lines")
     cases = lines.drop("line").join(_templates(lines, min_documents), ["leaf", "line_key"], "left").select(
         "doc_id", "text_hash", "place", F.coalesce("template", "line_key").alias("template"))
     cases = stored(cases, "template-cases")
-    # Only templates in enough different texts can recur; only their texts need comparing.
-    holders = cases.groupBy("template", "text_hash").agg(F.min("doc_id").alias("first_id"))
-    often = holders.groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_documents)
-    holders = stored(holders.join(often.select("template").hint("merge"), "template"), "template-holders")
-    classes = _text_classes(texts, holders.select("text_hash").distinct())
-    recurring = (
-        holders.join(classes.hint("merge"), "text_hash")
-        .groupBy("template", "text_class")
-        .agg(F.min("first_id").alias("first_id"))
-        .groupBy("template")
-        .agg(F.count("*").alias("classes"), F.min("first_id").alias("first_id"))
-        .where(F.col("classes") >= min_documents)
-    )
+    holders = stored(cases.groupBy("template", "text_hash").agg(F.min("doc_id").alias("first_id")), "template-holders")
+    recurring = _in_different_texts(texts, holders.select("template", "text_hash"), min_documents)
+    recurring = holders.join(recurring.hint("merge"), "template").groupBy("template").agg(F.min("first_id").alias("first_id"))
     return (
-        cases.join(recurring.select("template", "first_id"), "template")
+        cases.join(recurring, "template")
         .where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("place").alias("places"))

@@ -83,18 +83,21 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Sequence[Mapping
     # Where the last pass ends: the step in which the rest is used up, then the document in it.
     place = lambda k: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "__passes", k), 1)
     step = F.floor(F.col("__place") / (2**63 // STEPS))
-    placed = sizes.join(F.broadcast(plan), names).withColumn("__place", place("__key")).withColumn("__step", step)
+    # Plans are stored, so Spark knows their size: a small one is broadcast, one with very many sources is shuffled.
+    placed = sizes.join(plan, names).withColumn("__place", place("__key")).withColumn("__step", step)
     steps = placed.groupBy(*names, "__step", "__rest").agg(F.sum("__tokens").alias("t"))
     so_far = F.sum("t").over(Window.partitionBy(*names).orderBy("__step"))
     last = steps.withColumn("__before", so_far - F.col("t")).where(
         (F.col("__before") < F.col("__rest")) & (F.col("__before") + F.col("t") >= F.col("__rest")))
-    inside = placed.join(F.broadcast(last.select(*names, "__step", "__before")), [*names, "__step"])
+    last = stored(last.select(*names, "__step", "__before"), "last-steps")
+    inside = placed.join(last, [*names, "__step"])
     running = F.sum("__tokens").over(Window.partitionBy(*names).orderBy("__place", "__key").rowsBetween(Window.unboundedPreceding, -1))
     inside = inside.withColumn("__start", F.col("__before") + F.coalesce(running, F.lit(0)))
     ends = inside.where(F.col("__start") < F.col("__rest")).groupBy(*names).agg(F.max("__place").alias("__end"))
     plan = plan.join(ends, names, "left").select(*names, "__passes", F.coalesce("__end", F.lit(-1).cast("long")).alias("__end"))
+    plan = stored(plan, "mixing-ends")
 
-    chosen = docs.select("*", *paths, key).join(F.broadcast(plan), names)
+    chosen = docs.select("*", *paths, key).join(plan, names)
     passes = F.col("__passes") + (place("__key") <= F.col("__end")).cast("int")
     chosen = chosen.withColumn("__epoch", F.explode(F.when(passes > 0, F.sequence(F.lit(1), passes)))) if max_epochs > 1 else chosen.where(passes > 0)
     columns = [F.col(f"`{c}`") for c in docs.columns]

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from arbiter.operators import calls, comparisons, distributions, inference, records, replies, reports, rubric, status, trials
 from arbiter.config import fresh_folder, storage_root
-from arbiter.schemas import DEAD_LETTERS, VERDICT_FIELDS
+from arbiter.schemas import DEAD_LETTERS, REASONING_FIELDS, VERDICT_FIELDS
+from arbiter.tables import TABLE_NAMES, EvalTables, read_table, read_tables
 
 log = logging.getLogger(__name__)
-from arbiter.tables import TABLE_NAMES, EvalTables, read_table, read_tables
 
 
 def _t(spark: SparkSession, folder: str) -> EvalTables:
@@ -30,7 +30,8 @@ def _outcomes(t: EvalTables, shared: bool = False) -> DataFrame:
 
 def _scores(t: EvalTables, shared: bool = False) -> DataFrame:
     s = status.scores(_outcomes(t))
-    return materialize(s) if shared else s
+    # Reports that read the scores more than once need none of the judge's texts.
+    return materialize(s.drop(*REASONING_FIELDS)) if shared else s
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -10,13 +10,19 @@ the number of verdicts.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbiter.functions.bins import bin_index, edge
 from arbiter.operators.reports import differences_long, scores_long
 from arbiter.schemas import SCORE_SERIES
+from arbiter.workers import ship_by_value
+
+ship_by_value(__name__)
 
 SCORE_BIN_WIDTH = 0.02
 DIFF_BIN_WIDTH = 0.1
@@ -78,29 +84,29 @@ def auto_histogram(scores: DataFrame, n: int = 30) -> DataFrame:
     return _with_all_bins(groups, counts, n)
 
 
+#: Cells per unit of score in which values are summed up for a density curve.
+DENSITY_CELLS = 8192
+
+
 def _density(long: DataFrame, lo: float, hi: float, width: float, points: int) -> DataFrame:
+    """Density at ``points`` places, from the number and mean of the values in each narrow cell.
+
+    However many different scores a run has, it has no more cells than fit the range. Scores with few decimals lie
+    alone in their cells and give the exact curve; else its error, relative to the kernel's peak, is at most
+    1 / (8 * (DENSITY_CELLS * bandwidth)^2): under 0.002 % for a bandwidth of 0.01.
+    """
     x = F.col("score")
     inside = long.where(x.isNotNull() & (x >= F.lit(lo)) & (x <= F.lit(hi)))
-    values = inside.groupBy("run_id", "series", "score").agg(F.count(F.lit(1)).alias("c"))
-    m = F.sum("c")
-    mean = F.sum(F.col("c") * x) / m
-    stats = values.groupBy("run_id", "series").agg(
-        m.alias("m"),
-        F.min(x).alias("mn"),
-        F.max(x).alias("mx"),
-        mean.alias("mean"),
-    )
-    # Sample standard deviation from the exact pre-aggregated values (two passes).
-    spread = values.join(stats, ["run_id", "series"]).groupBy("run_id", "series").agg(
-        F.sum(F.col("c") * (x - F.col("mean")) * (x - F.col("mean"))).alias("ss")
-    )
-    st = stats.join(spread, ["run_id", "series"]).where((F.col("m") >= 2) & (F.col("mx") > F.col("mn")))
-    st = st.withColumn("h", F.sqrt(F.col("ss") / (F.col("m") - 1)) * F.pow(F.col("m").cast("double"), F.lit(-0.2)))
+    cells = inside.groupBy("run_id", "series", F.floor(x * DENSITY_CELLS).alias("cell")).agg(F.count(F.lit(1)).alias("c"), F.avg(x).alias("xi"))
+    stats = inside.groupBy("run_id", "series").agg(
+        F.count(F.lit(1)).alias("m"), F.min(x).alias("mn"), F.max(x).alias("mx"), F.stddev_samp(x).alias("s"))
+    st = stats.where((F.col("m") >= 2) & (F.col("mx") > F.col("mn")))
+    st = st.withColumn("h", F.col("s") * F.pow(F.col("m").cast("double"), F.lit(-0.2)))
     grid = st.select(
         "run_id", "series", "m", "h",
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"), "mn", "mx",
     ).withColumn("x", F.col("mn") + F.col("j") * (F.col("mx") - F.col("mn")) / F.lit(float(points - 1)))
-    pairs = grid.join(values.withColumnRenamed("score", "xi"), ["run_id", "series"])
+    pairs = grid.join(cells, ["run_id", "series"])
     z = (F.col("x") - F.col("xi")) / F.col("h")
     kernel = F.col("c") * F.exp(-(z * z) / F.lit(2.0)) / F.lit(math.sqrt(2 * math.pi))
     dens = pairs.groupBy("run_id", "series", "j", "x", "m", "h").agg(F.sum(kernel).alias("k"))
@@ -149,46 +155,23 @@ def approx_score_quantiles(runs: DataFrame, scores: DataFrame, accuracy: int = 1
     ).select("scope", "series", "p", "n", "value")
 
 
-def _poisson1(u: F.Column, kmax: int = 12) -> F.Column:
-    """Inverse CDF of Poisson(1) at uniform ``u``."""
-    expr = F.lit(kmax)
-    cdf, term = 0.0, math.exp(-1.0)
-    thresholds = []
-    for k in range(kmax):
-        cdf += term
-        thresholds.append(cdf)
-        term /= k + 1
-    for k in reversed(range(kmax)):
-        expr = F.when(u < F.lit(thresholds[k]), F.lit(k)).otherwise(expr)
-    return expr
-
-
 def win_rate_bootstrap(scores: DataFrame, resamples: int = 1000, seed: int = 17, level: float = 0.95) -> DataFrame:
     """Percentile bootstrap interval of the fine-tuned-over-base win share per run.
 
-    Poisson bootstrap: each verdict appears in every resample with a Poisson(1)
-    weight drawn from a hash of (seed, resample, run, record), so resamples need
-    no shuffle of the verdicts, are reproducible, and pre-aggregate per task to
-    one row per (run, resample).
+    A resample draws as many verdicts as the run has, with replacement. How many of them are wins follows a binomial
+    distribution, so the verdicts are reduced to one row per run first and never copied per resample.
     """
-    win = (F.col("fine_tuned_answer_score") > F.col("base_answer_score")).cast("int")
-    base = scores.select("run_id", "record_index", F.coalesce(win, F.lit(0)).alias("win"))
-    point = base.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("win").alias("win_rate"))
-    rep = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("b"))
-    h = F.xxhash64(F.lit(seed), F.col("b"), F.col("run_id"), F.col("record_index"))
-    u = (F.pmod(h, F.lit(1 << 30)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 30))
-    w = _poisson1(u)
-    per_b = rep.select("run_id", "b", w.alias("w"), "win").groupBy("run_id", "b").agg(
-        F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("win")).alias("swin")
-    )
-    rates = per_b.where(F.col("sw") > 0).select("run_id", (F.col("swin") / F.col("sw")).alias("r"))
+    won = F.coalesce((F.col("fine_tuned_answer_score") > F.col("base_answer_score")).cast("int"), F.lit(0))
+    per_run = scores.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows"), F.avg(won).alias("win_rate"))
     tail = (1.0 - level) / 2.0
-    ci = rates.groupBy("run_id").agg(
-        F.percentile("r", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("ci"),
-        F.count(F.lit(1)).alias("n_resamples"),
-    )
-    return point.join(ci, "run_id", "left").select(
-        "run_id", "n_rows", "win_rate",
-        F.col("ci")[0].alias("ci_low"), F.col("ci")[1].alias("ci_high"),
-        "n_resamples", F.lit(level).alias("level"),
-    )
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bounds = [
+                np.quantile(np.random.default_rng([seed, run % 2**64]).binomial(n, rate, resamples) / n, [tail, 1.0 - tail])
+                for run, n, rate in zip(batch["run_id"].tolist(), batch["n_rows"].tolist(), batch["win_rate"].tolist())
+            ]
+            yield batch.assign(ci_low=[b[0] for b in bounds], ci_high=[b[1] for b in bounds], n_resamples=resamples, level=level)
+
+    return per_run.mapInPandas(
+        draw, "run_id long, n_rows long, win_rate double, ci_low double, ci_high double, n_resamples long, level double")

@@ -115,6 +115,27 @@ def test_bootstrap_interval_brackets_point(case):
         assert r.ci_low <= r.win_rate + 1e-12 and r.win_rate - 1e-12 <= r.ci_high or r.n_rows < 3
 
 
+def test_bootstrap_interval_has_the_expected_width(spark):
+    rows = spark.range(10_000).selectExpr("id % 2 as run_id", "id as record_index", "1.0 as fine_tuned_answer_score",
+                                          "case when id % 10 < 4 then 0.5 when id % 10 < 9 then 1.5 end as base_answer_score")
+    for r in distributions.win_rate_bootstrap(rows).collect():
+        half = 1.96 * math.sqrt(0.4 * 0.6 / 5000)
+        assert r.n_rows == 5000 and r.win_rate == 0.4 and r.n_resamples == 1000
+        assert abs(r.ci_low - (0.4 - half)) < 0.003 and abs(r.ci_high - (0.4 + half)) < 0.003
+
+
+def test_density_of_scores_with_many_decimals(spark):
+    rows = spark.range(100_000).selectExpr("1L as run_id", "id as record_index", "pow(rand(5), 2) as reference_answer_score",
+                                           "cast(null as double) as base_answer_score", "cast(null as double) as fine_tuned_answer_score").persist()
+    got = sorted((r.j, r.x, r.density) for r in distributions.score_density(rows).collect())
+    x = np.array([r[0] for r in rows.select("reference_answer_score").collect()])
+    h = x.std(ddof=1) * len(x) ** -0.2
+    assert len(got) == 200
+    for _, at, density in got[::20]:
+        want = np.exp(-(((at - x) / h) ** 2) / 2).sum() / (len(x) * h * math.sqrt(2 * math.pi))
+        assert abs(density - want) <= 1e-5 * want
+
+
 def test_global_rank_dense(spark):
     from pyspark.sql import functions as F
     from arbiter.operators.ranking import global_rank

@@ -35,6 +35,11 @@ def strip(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITESPACE))
 
 
+def words(col: Column) -> Column:
+    """All runs of letters and digits in order, lower-cased."""
+    return F.transform(F.regexp_extract_all(col, F.lit(r"[\p{L}\p{N}]+"), F.lit(0)), F.lower)
+
+
 def first_content(messages: Column) -> Column:
     """Content of message 0, or '' when messages is NULL or empty or the content is NULL."""
     return F.coalesce(F.get(messages, 0).getField("content"), F.lit(""))

@@ -3,7 +3,7 @@ and the evaluation's call budget."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbiter.operators.replies import (
@@ -145,6 +145,43 @@ def run_throughput(replies: DataFrame) -> DataFrame:
     )
 
 
+def endpoint_load(replies: DataFrame) -> DataFrame:
+    """Latency, failures and throughput of each endpoint by the number of its calls in flight.
+
+    A call's load is itself and all other calls in flight when it is requested. Calls become changes of the number in
+    flight, added up within each minute and then over the minutes, so no task orders all calls of an endpoint. Calls
+    without a latency are left out; one without a request time has a load of 1.
+    """
+    d = distinct_replies(replies.select("reply_id", "deployment_id", "requested_at", "success", "latency_ms")).where("latency_ms is not null")
+    # Microseconds since a fixed moment; a latency beyond 3,000 years would overflow them.
+    at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("requested_at"))
+    counted = d.select("deployment_id", at.alias("at"), F.least("latency_ms", F.lit(10**14)).alias("latency_ms"), "success").withColumn(
+        "lasts", F.col("at").isNotNull() & (F.col("latency_ms") > 0))
+
+    def change(at: F.Column, by: F.Column, calls: int) -> F.Column:
+        return F.struct(at.alias("at"), by.alias("change"), F.lit(calls).alias("calls"))
+
+    start = change(F.col("at"), F.col("lasts").cast("int"), 1)
+    end = change(F.col("at") + F.col("latency_ms") * 1000, F.lit(-1), 0)
+    changes = counted.select("deployment_id", "lasts", "success", "latency_ms", F.inline(F.when(F.col("lasts"), F.array(start, end)).otherwise(F.array(start))))
+    asked = F.col("calls") == 1
+    moments = changes.groupBy("deployment_id", F.floor(F.col("at") / 60_000_000).alias("minute"), "at", "lasts").agg(
+        F.sum("change").alias("change"), F.sum("calls").alias("calls"), F.count_if(asked & ~F.col("success")).alias("failed"),
+        F.sum(F.when(asked, F.col("latency_ms")).otherwise(0).cast("double")).alias("latency"))
+
+    before = Window.partitionBy("deployment_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = moments.groupBy("deployment_id", "minute").agg(F.sum("change").alias("change")).select(
+        F.col("deployment_id").alias("d"), F.col("minute").alias("m"), F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried"))
+    so_far = F.sum("change").over(Window.partitionBy("deployment_id", "minute").orderBy("at"))
+    loads = moments.withColumn("so_far", so_far).where("calls > 0").join(
+        minutes, F.col("deployment_id").eqNullSafe(F.col("d")) & F.col("minute").eqNullSafe(F.col("m")))
+    load = F.col("carried") + F.col("so_far") + F.when(F.col("lasts"), 0).otherwise(1)
+    mean = F.col("latency") / F.col("n_calls")
+    return loads.groupBy("deployment_id", load.cast("bigint").alias("load")).agg(
+        F.sum("calls").alias("n_calls"), F.sum("failed").alias("n_failed"), F.sum("latency").alias("latency")).select(
+        "deployment_id", "load", "n_calls", "n_failed", mean.alias("mean_latency_ms"), F.when(mean > 0, 60000 * F.col("load") / mean).alias("calls_per_minute"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 FAILURE_RATES_SQL = """
 WITH d AS (SELECT DISTINCT reply_id, deployment_id, stage, success, content IS NULL AS empty FROM model_replies)

@@ -49,7 +49,7 @@ def stage_results(results: DataFrame) -> DataFrame:
     result is stored and counts as absent. Contents are not decoded yet (see
     ``decode_stages``), so the pivot keeps the partitioning of its input.
     """
-    extra = [c for c in ("reply_id", "deployment_id", "attempt") if c in results.columns]
+    extra = [c for c in ("reply_id", "deployment_id", "attempt", "requested_at") if c in results.columns]
     payload = F.struct(*extra, "success", "content", "error")
     present = F.col("success").isNotNull()
     return results.groupBy(*RECORD_KEY).agg(

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbiter.operators import calls, comparisons, distributions, inference, records, replies, reports, rubric, status, trials
+from arbiter.operators import calls, comparisons, diagnosis, distributions, inference, records, replies, reports, reuse, rubric, status, trials
 from arbiter.config import fresh_folder, storage_root
 from arbiter.schemas import DEAD_LETTERS, REASONING_FIELDS, VERDICT_FIELDS
 from arbiter.tables import TABLE_NAMES, EvalTables, read_table, read_tables
@@ -407,3 +407,34 @@ def compare_fine_tunes(spark, folder):
 
 def answer_overlap(spark, folder):
     return comparisons.answer_overlap(_outcomes(_t(spark, folder)))
+
+
+# ------------------------------------------------------------------ why an evaluation came out as it did
+def check_grounding(spark, folder):
+    return diagnosis.check_grounding(_outcomes(_t(spark, folder)))
+
+
+def find_weak_subjects(spark, folder):
+    t = _t(spark, folder)
+    return diagnosis.find_weak_subjects(materialize(diagnosis.question_losses(t.runs, _outcomes(t))))
+
+
+def judge_drift(spark, folder):
+    return diagnosis.judge_drift(materialize(diagnosis.reference_scores(_outcomes(_t(spark, folder)))))
+
+
+def panel_verdicts(spark, folder):
+    return trials.panel_verdicts(read_table(spark, folder, "judge_trials"), _scores(_t(spark, folder)))
+
+
+def endpoint_load(spark, folder):
+    return calls.endpoint_load(_t(spark, folder).replies)
+
+
+def reuse_answers(spark, folder):
+    """Store the first usable answer to each distinct request, then serve all equal requests from the store."""
+    t = _t(spark, folder)
+    requests = materialize(reuse.answer_requests(t.runs, _outcomes(t)))
+    store = fresh_folder(spark, "answers-to-reuse")
+    reuse.first_answers(requests).write.parquet(store)
+    return reuse.reuse_answers(requests, spark.read.parquet(store))

@@ -59,7 +59,7 @@ def pack(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
     """Cut each document's token ids, closed by ``end_id``, into pieces of at most ``max_tokens``."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = WordEncoder(tokenizer_file), end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
@@ -73,7 +73,44 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
             yield out.astype({"doc_id": "Int64"})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+    return texts.mapInPandas(pieces, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+
+
+def cut(learn: np.ndarray, max_tokens: int, max_loss_tokens: int) -> Iterator[tuple[int, int, int]]:
+    """Cut tokens into the longest pieces within both limits: start, length and loss-bearing tokens of each.
+
+    ``learn`` says of every token whether it bears loss.
+    """
+    learned = np.concatenate([[0], np.cumsum(learn)])
+    start = 0
+    while start < len(learn):
+        full = int(np.searchsorted(learned, learned[start] + max_loss_tokens, "right")) - 1
+        end = min(start + max_tokens, full)
+        yield start, end - start, int(learned[end] - learned[start])
+        start = end
+
+
+def conversation_pieces(conversations: DataFrame, tokenizer_file: str, max_tokens: int, max_loss_tokens: int, end_id: int) -> DataFrame:
+    """Cut each conversation's token ids, closed by ``end_id``, where the next token would exceed a limit."""
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, end = WordEncoder(tokenizer_file), end_id.to_bytes(4, "little")
+        for batch in batches:
+            rows = []
+            for doc_id, texts, learns in zip(batch["doc_id"], batch["texts"], batch["learns"]):
+                parts = [encoder.ids(t) for t in texts]
+                learns = [*learns, bool(len(learns)) and learns[-1]]
+                ids = b"".join([*parts, end])
+                learn = np.repeat(np.array(learns, bool), [*(len(p) // 4 for p in parts), 1])
+                rows += [(doc_id, start, n, zlib.crc32(ids[4 * start : 4 * (start + n)]), len(learn), loss)
+                         for start, n, loss in cut(learn, max_tokens, max_loss_tokens)]
+            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "loss_tokens"])
+            yield out.astype({"doc_id": "Int64"})
+
+    known = F.filter(F.coalesce("segments", F.array().cast(conversations.schema["segments"].dataType)), lambda s: s["text"].isNotNull())
+    rows = conversations.select(F.col("doc_id").cast("long").alias("doc_id"), F.transform(known, lambda s: s["text"]).alias("texts"),
+                                F.transform(known, lambda s: F.coalesce(s["learn"], F.lit(False))).alias("learns"))
+    return rows.mapInPandas(pieces, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, loss_tokens long")
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int, max_segments: int, max_loss_tokens: int) -> DataFrame:
@@ -82,7 +119,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, max_segments: int, max_loss_
     ``pieces`` has ``length`` and ``loss_tokens``, both within their limits. It must be a stored table:
     pieces are dealt out by their place in it, evenly whatever their ids are.
     """
-    columns = [c for c in pieces.columns if c != "loss_tokens"]
+    columns = pieces.columns
     n_groups = max(1, round(pieces.count() / PIECES_PER_GROUP))
     room = np.array([max_tokens, max_segments, max_loss_tokens])
 
@@ -114,13 +151,33 @@ def pack_documents(
 
     One row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``ids_crc32``,
     ``doc_tokens`` (all ids of the document with its closing ``end_id``), ``sequence_id`` and ``offset``.
-    Each id lies in exactly one piece. Every token of plain text bears loss, so ``max_loss_tokens``
-    defaults to ``max_tokens``. A NULL text counts as empty: its closing id is its only piece. Rows with
+    Each id lies in exactly one piece. Every token of plain text bears loss, so pieces are no longer than
+    ``max_loss_tokens`` either (default: ``max_tokens``). A NULL text counts as empty: its closing id is its only piece. Rows with
     equal or NULL ids are packed as separate documents.
     """
-    pieces = stored(token_pieces(docs, tokenizer_file, max_tokens, end_id), "token-pieces")
+    max_loss_tokens = max_loss_tokens or max_tokens
+    pieces = stored(token_pieces(docs, tokenizer_file, min(max_tokens, max_loss_tokens), end_id), "token-pieces")
     pieces = pieces.withColumn("loss_tokens", F.col("length"))
-    return pack_pieces(pieces, max_tokens, max_segments, max_loss_tokens or max_tokens)
+    return pack_pieces(pieces, max_tokens, max_segments, max_loss_tokens).drop("loss_tokens")
+
+
+def pack_conversations(
+    conversations: DataFrame,
+    tokenizer_file: str = WORD_BPE,
+    max_tokens: int = 2048,
+    max_segments: int = 256,
+    max_loss_tokens: int = 1024,
+    end_id: int = 1,
+) -> DataFrame:
+    """Pack formatted conversations (``doc_id``, ``segments``: array of ``text`` and ``learn``) into sequences.
+
+    As ``pack_documents``, with each piece's ``loss_tokens``: only tokens of segments to ``learn`` bear loss, and no
+    sequence holds more than ``max_loss_tokens`` of them. The closing id bears loss if the last segment does. A
+    conversation that is NULL or has no segments is its closing id; segments without a text are left out, and a NULL
+    ``learn`` counts as false.
+    """
+    pieces = conversation_pieces(conversations, tokenizer_file, max_tokens, max_loss_tokens, end_id)
+    return pack_pieces(stored(pieces, "conversation-pieces"), max_tokens, max_segments, max_loss_tokens)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from arbiter.llm.fingerprints import fingerprint_documents
 from arbiter.llm.near_duplicates import near_duplicates
-from arbiter.llm.packing import pack, pack_documents
+from arbiter.llm.packing import pack, pack_conversations, pack_documents
 from arbiter.llm.repeated_lines import drop_repeated_lines
 from arbiter.llm.token_counts import count_tokens
 from arbiter.llm.words import WORD_BPE
@@ -68,6 +68,37 @@ def test_packing_round_trip(spark, docs, tokenizer):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_documents_are_cut_by_the_loss_limit(spark, docs):
+    pieces = pack_documents(docs, max_tokens=64, max_loss_tokens=20).toPandas()
+    assert pieces.length.max() == 20 and pieces.groupby("sequence_id").length.sum().max() <= 20
+    whole = docs.where("doc_id is not null").groupBy("doc_id").count().count()
+    assert pieces[pieces.start == 0].doc_id.dropna().nunique() == whole
+
+
+@pytest.mark.parametrize("limits", [(40, 100, 40), (100, 3, 100), (100, 100, 15)])
+def test_conversations_are_packed_under_each_limit(spark, tokenizer, limits):
+    # Made-up turns: questions bear no loss, answers do. Some conversations are empty, NULL or hold NULL turns.
+    rng = np.random.default_rng(4)
+    turns = lambda: [(" ".join(f"word{x}" for x in rng.integers(0, 50, rng.integers(1, 12))), bool(i % 2)) for i in range(rng.integers(1, 6))]
+    rows = [(i, turns()) for i in range(80)] + [(80, []), (81, None), (82, [(None, True), ("one", None)]), (None, [("two", True)])]
+    df = spark.createDataFrame(rows, "doc_id long, segments array<struct<text:string,learn:boolean>>")
+    pieces = pack_conversations(df, max_tokens=limits[0], max_segments=limits[1], max_loss_tokens=limits[2]).toPandas()
+    used = pieces.groupby("sequence_id").agg(tokens=("length", "sum"), segments=("length", "size"), loss=("loss_tokens", "sum"))
+    assert (used.max() <= limits).all() and (used.max() == limits).any()
+    for doc_id, segments in rows:
+        known = [(t, bool(learn)) for t, learn in segments or [] if t is not None]
+        ids, learn = [], []
+        for t, learns in known:
+            ids += _ids(tokenizer, t)
+            learn += [learns] * (len(ids) - len(learn))
+        ids, learn = [*ids, 1], [*learn, bool(known) and known[-1][1]]
+        mine = pieces[pieces.doc_id.isna() if doc_id is None else pieces.doc_id == doc_id].sort_values("start")
+        assert mine.start.tolist() == [0, *np.cumsum(mine.length)[:-1]] and mine.length.sum() == len(ids)
+        for p in mine.itertuples():
+            part = slice(p.start, p.start + p.length)
+            assert (p.ids_crc32, p.loss_tokens) == (zlib.crc32(array("I", ids[part]).tobytes()), sum(learn[part]))
+
+
 def test_pack_respects_every_limit_and_fills_bins():
     rng = np.random.default_rng(1)
     tokens = rng.integers(1, 100, 2000)
@@ -189,3 +220,17 @@ def test_fingerprints_estimate_weighted_similarity(spark, docs):
         by_text.setdefault(r.doc_id, r.fingerprint)
     assert by_text[4] == by_text[5] and fingerprint_documents(docs).count() == docs.count()
     assert fingerprint_documents(docs.limit(0)).count() == 0
+
+
+def test_next_documents_of_ids_far_apart(spark):
+    ids = [-(2**62), *range(500), 10**9, 2**62, 2**62, None]
+    df = spark.createDataFrame([(d, f"text number {i} of many words") for i, d in enumerate(ids)], "doc_id long, text string")
+    got = fingerprint_documents(df).collect()
+    assert sorted(r.doc_id for r in got if r.doc_id is not None) == sorted(ids[:-1]) and len(got) == len(ids)
+    text = [f"text number {i} of many words" for i in range(len(ids))]
+    edited = {r.doc_id: r.edited_sha256 for r in got}
+    from hashlib import sha256
+
+    for i in range(502):  # the id after each is that of the next row
+        quarter = len(text[i]) // 4
+        assert edited[ids[i]] == sha256((text[i][: len(text[i]) - quarter] + text[i + 1][:quarter]).encode()).hexdigest()

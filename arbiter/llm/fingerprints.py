@@ -69,6 +69,24 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     return samples.groupBy(*keys).agg(F.sort_array(F.collect_list(each)).alias("fingerprint"))
 
 
+def _stretch(docs: DataFrame, n: int) -> Column:
+    """Which of about ``n`` stretches of ids, with about as many rows each, ``doc_id`` lies in; -1 for NULL.
+
+    The cuts are approximate quantiles, so neither gaps between ids nor dense ranges make a stretch large.
+    """
+    shares = [i / n for i in range(1, n)]
+    cuts = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 4 * n))).first()[0] or []))
+    # Found in two steps: the block of cuts, then the place in it.
+    size = int(len(cuts) ** 0.5) + 1
+    blocks = [cuts[i : i + size] for i in range(0, len(cuts), size)]
+    known = F.from_json(F.lit(str(blocks)), "array<array<bigint>>")
+    firsts = F.from_json(F.lit(str([b[0] for b in blocks])), "array<bigint>")
+    reached = lambda cuts: F.size(F.filter(cuts, lambda c: c <= F.col("doc_id")))
+    block = reached(firsts)
+    place = F.when(block == 0, 0).otherwise((block - 1) * size + reached(F.get(known, block - 1)))
+    return F.when(F.col("doc_id").isNull(), -1).otherwise(place).cast("long")
+
+
 def _with_next(docs: DataFrame) -> DataFrame:
     """Each document with the text of the next one by id (after the last: the first).
 
@@ -77,10 +95,7 @@ def _with_next(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     n = STRETCHES * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    width = max(1, ((high or 0) - (low or 0)) // n + 1)
-    stretch = F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width), F.lit(-1)).cast("long")
-    dealt = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), stretch.alias("stretch"))
+    dealt = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _stretch(docs, n).alias("stretch"))
     heads = dealt.groupBy("stretch").agg(F.min("doc_id").alias("head"))
     round_trip = Window.partitionBy(F.lit(0)).orderBy("stretch")
     last = heads.agg(F.max("stretch")).first()[0]

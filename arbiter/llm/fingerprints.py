@@ -105,7 +105,8 @@ def _with_next(docs: DataFrame) -> DataFrame:
     places = F.when(F.col("doc_id").eqNullSafe(F.col("head")), F.array(
         F.struct(F.col("stretch").alias("at"), F.lit(False).alias("lent")), F.struct(F.col("lent_to").alias("at"), F.lit(True).alias("lent")))
     ).otherwise(F.array(F.struct(F.col("stretch").alias("at"), F.lit(False).alias("lent"))))
-    placed = known.select("doc_id", "text", F.inline(places))
+    # Always true; a join on ``at`` adds this filter to one of its sides only, and both are to share one shuffle of the texts.
+    placed = known.select("doc_id", "text", F.inline(places)).where("at is not null")
     order = Window.partitionBy("at").orderBy("lent", "doc_id", F.xxhash64("text"))
     return placed.select("at", "lent", "doc_id", "text", F.row_number().over(order).alias("nth"), F.lead("text").over(order).alias("next_text"))
 

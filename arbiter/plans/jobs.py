@@ -23,9 +23,8 @@ def _t(spark: SparkSession, folder: str) -> EvalTables:
     return read_tables(spark, folder)
 
 
-def _outcomes(t: EvalTables, shared: bool = False) -> DataFrame:
-    o = status.record_outcomes(t.runs, t.records, t.replies)
-    return materialize(o) if shared else o
+def _outcomes(t: EvalTables) -> DataFrame:
+    return status.record_outcomes(t.runs, t.records, t.replies)
 
 
 def _scores(t: EvalTables, shared: bool = False) -> DataFrame:
@@ -391,7 +390,7 @@ def run_throughput(spark, folder):
 
 
 def length_score_correlation(spark, folder):
-    return reports.length_score_correlation(_outcomes(_t(spark, folder), shared=True))
+    return reports.length_score_correlation(_outcomes(_t(spark, folder)), materialize)
 
 
 # ------------------------------------------------------------------ comparisons across runs

@@ -181,3 +181,21 @@ def test_length_score_correlation_matches_pandas(spark, data_dir):
         corr = g["chars"].astype(float).corr(g["score"]) if len(g) > 1 else None
         if corr is not None and not math.isnan(corr):
             assert close(r.corr_chars_score, corr, 1e-9)
+
+
+def test_length_score_correlation_of_equal_lengths_or_scores(spark):
+    import json
+
+    from arbiter.operators import status
+
+    # Made-up runs: equal lengths, equal scores, a single record, and scores that rise with length.
+    runs = {1: [("aa", 0.1), ("bb", 0.9)], 2: [("a", 0.5), ("bbb", 0.5)], 3: [("a", 0.5)], 4: [("a", 0.2), ("bb", 0.4), ("ccc", 0.6)]}
+    cases = [(run, i, *case) for run, rows in runs.items() for i, case in enumerate(rows)]
+    results = [(run, i, stage, True, json.dumps({"answer": a, "base_answer_score": s, "fine_tuned_answer_score": s}), None)
+               for run, i, a, s in cases for stage in ("fine_tuned", "base", "judge")]
+    outcomes = status.outcomes_from_results(
+        spark.createDataFrame([c[:2] for c in cases], "run_id long, record_index long"),
+        spark.createDataFrame(results, "run_id long, record_index long, stage string, success boolean, content string, error string"))
+    got = {(r.run_id, r.candidate): (r.n, r.corr_chars_score) for r in reports.length_score_correlation(outcomes).collect()}
+    assert got == {(run, c): (len(rows), pytest.approx(1.0) if run == 4 else None)
+                   for run, rows in runs.items() for c in ("base_answer", "fine_tuned_answer")}

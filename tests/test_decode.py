@@ -42,3 +42,13 @@ def test_jvm_path_agrees_on_all_replies(spark, data_dir, name):
     diff = both.where(~F.col("a").eqNullSafe(F.col("b")) & F.col("a").isNotNull())
     assert diff.count() == 0
     assert set(DECODED_FIELDS) >= {"valid", "answer", "error"}
+
+
+def test_all_stages_are_decoded_in_one_python_step(spark):
+    from arbiter.operators.status import outcomes_from_results
+
+    taken = spark.createDataFrame([(1, 0)], "run_id long, record_index long")
+    results = spark.createDataFrame([], "run_id long, record_index long, stage string, success boolean, content string, error string")
+    plan = outcomes_from_results(taken, results)._jdf.queryExecution().optimizedPlan().toString()
+    steps = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert len(steps) == 1 and steps[0].count("_decode_batch(") == 3

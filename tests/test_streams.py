@@ -23,3 +23,16 @@ def test_small_files_share_a_batch(spark, scratch):
     assert committed_versions(spark, dead, "batch") == [0]
     assert [r.reply_id for r in spark.read.parquet(valid).collect()] == [1]
     assert sorted((r.reply_id, r.error.startswith("Evaluation JSON error: ")) for r in spark.read.parquet(dead).collect()) == [(2, True), (3, False)]
+
+
+def test_progress_over_batches_with_late_and_repeated_replies(spark, scratch):
+    good = json.dumps({"answer": "yes"})
+    first = [(1, 0, "base", good), (2, 1, "fine_tuned", good), (3, 0, "judge", None), (2, 1, "fine_tuned", good)]
+    later = [(9, 0, "fine_tuned", good), (2, 1, "fine_tuned", good), (4, 0, "judge", good), (5, 0, "judge", good), (6, 0, "base", good)]
+    seen = []
+    for rows in (first, later):
+        _files(spark, f"{scratch}/in", rows)
+        jobs.track_progress(jobs.read_reply_stream(spark, f"{scratch}/in"), f"{scratch}/progress", f"{scratch}/checkpoint")
+        seen.append([tuple(r) for r in jobs.latest_snapshot(spark, f"{scratch}/progress", jobs.PROGRESS).collect()])
+    assert seen == [[(1, 3, 0, 0, datetime(2024, 1, 1, 0, 3))], [(1, 7, 1, 1, datetime(2024, 1, 1, 0, 9))]]
+    assert committed_versions(spark, f"{scratch}/progress", "batch") == [0, 1]

@@ -146,22 +146,26 @@ def compare_fine_tunes(runs: DataFrame, records: DataFrame, scores: DataFrame, e
 def answer_overlap(outcomes: DataFrame) -> DataFrame:
     """Words that each model's answer shares with the reference answer, for records whose evaluation went well.
 
-    A word is a run of letters and digits, lower-cased. Words are counted per record where the record lies: its texts
-    are shuffled once, and the counts of a long text never sit in one row.
+    A word is a run of letters and digits, lower-cased. Each use of a word is numbered within its text, so the shared
+    words are the numbered uses that both texts have. A record is compared where it lies, in memory for its own texts.
     """
     texts = {"reference": "reference_text", "base": "base_answer", "fine_tuned": "fine_tuned_answer"}
+    models = ("base", "fine_tuned")
     answers = attach_answers(outcomes.where(F.col("status") == "ok")).select("run_id", "record_index", *texts.values())
 
-    def words(name: str) -> F.Column:
-        found = F.regexp_extract_all(F.coalesce(texts[name], F.lit("")), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-        return F.transform(found, lambda w: F.struct(F.lower(w).alias("word"), F.lit(name).alias("text")))
+    def words(text: str) -> F.Column:
+        found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+        return F.array_join(F.sort_array(F.transform(found, F.lower)), " ")
 
-    used = answers.repartition("run_id", "record_index").select(
-        "run_id", "record_index", F.explode_outer(F.concat(*map(words, texts))).alias("used"))
-    counts = used.groupBy("run_id", "record_index", "used.word").agg(*[F.count_if(F.col("used.text") == t).alias(t) for t in texts])
-    models = ("base", "fine_tuned")
-    totals = counts.groupBy("run_id", "record_index").agg(
-        *[F.sum(t).alias(t) for t in texts], *[F.sum(F.least("reference", m)).alias(f"{m}_common") for m in models])
+    def uses(name: str) -> F.Column:
+        repeats = F.regexp_extract_all(name, F.lit(r"(?<!\S)(\S+)(?: \1(?!\S))*+"), F.lit(0))
+        return F.flatten(F.transform(repeats, lambda r: F.transform(F.split(r, " "), lambda w, i: F.concat_ws(" ", w, i))))
+
+    used = answers.select("run_id", "record_index", *[words(text).alias(name) for name, text in texts.items()])
+    used = used.withColumns({name: uses(name) for name in texts})
+    totals = used.select(
+        "run_id", "record_index", *[F.size(name).cast("bigint").alias(name) for name in texts],
+        *[F.size(F.array_intersect("reference", m)).cast("bigint").alias(f"{m}_common") for m in models])
 
     def measures(m: str) -> F.Column:
         common, comparable = F.col(f"{m}_common"), (F.col(m) > 0) & (F.col("reference") > 0)

@@ -50,19 +50,15 @@ def store(df: DataFrame, path: str, partition_by: tuple = ()) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def evaluate(
+def evaluate_records(
     spark: SparkSession,
     tables: EvalTables,
     backend: inference.Backend,
-    folder: str | None = None,
+    folder: str,
     max_completion_tokens: int = DEFAULT_MAX_COMPLETION_TOKENS,
     separator: str = "",
-) -> EvaluationOutput:
-    """Run the evaluation with ``backend`` and write its outputs below ``folder``.
-
-    After a failure, a live evaluation of the same records with the same ``folder`` goes on where it stopped.
-    """
-    folder = folder or fresh_folder(spark, "evaluation")
+) -> tuple[DataFrame, str]:
+    """Every taken record with its decoded replies and status, stored in a new version below ``folder``, which is named too."""
     taken = records.taken_records(tables.runs, tables.records)
     if isinstance(backend, inference.RecordedBackend):
         outcomes = status.outcomes_from_results(taken, backend.final_results())
@@ -75,7 +71,23 @@ def evaluate(
         outcomes = status.outcomes_from_results(taken, answers.unionByName(judged))
 
     folder = f"{folder}/version={next_version(spark, folder, 'version')}"
-    outcomes = store(outcomes, f"{folder}/outcomes")
+    return store(outcomes, f"{folder}/outcomes"), folder
+
+
+def evaluate(
+    spark: SparkSession,
+    tables: EvalTables,
+    backend: inference.Backend,
+    folder: str | None = None,
+    max_completion_tokens: int = DEFAULT_MAX_COMPLETION_TOKENS,
+    separator: str = "",
+) -> EvaluationOutput:
+    """Run the evaluation with ``backend`` and write its outputs below ``folder``.
+
+    After a failure, a live evaluation of the same records with the same ``folder`` goes on where it stopped.
+    """
+    outcomes, folder = evaluate_records(
+        spark, tables, backend, folder or fresh_folder(spark, "evaluation"), max_completion_tokens, separator)
     scores = store(status.scores(outcomes), f"{folder}/scores")
     answers_table = store(answers_with_nested(outcomes), f"{folder}/answers")
     dead = store(status.dead_letters(outcomes), f"{folder}/bad_responses")

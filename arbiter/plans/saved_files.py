@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arbiter.config import fresh_folder
 from arbiter.operators import inference, reports, status
 from arbiter.plans.artifacts import save_run_results
-from arbiter.plans.evaluate import evaluate, store
+from arbiter.plans.evaluate import evaluate_records, store
 from arbiter.schemas import SCORE_SERIES
 from arbiter.sources import jsonl, results
 from arbiter.tables import EvalTables
@@ -36,9 +36,9 @@ def evaluate_files(
     folder = fresh_folder(spark, "file-evaluation")
     records = store(jsonl.scan_records(spark, paths), f"{folder}/records")
     tables = EvalTables(deployments=deployments, runs=runs, records=records)
-    out = evaluate(spark, tables, backend, f"{folder}/evaluation")
-    save_run_results(spark, out.outcomes, results_root, out.metrics)
-    return status.record_results(out.outcomes)
+    outcomes, _ = evaluate_records(spark, tables, backend, f"{folder}/evaluation")
+    save_run_results(spark, outcomes, results_root, status.run_summary(runs, status.record_status(outcomes)))
+    return status.record_results(outcomes)
 
 
 def report_saved_results(spark: SparkSession, root: str) -> DataFrame:

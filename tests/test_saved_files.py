@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from arbiter.config import storage_root
 from arbiter.operators import status
 from arbiter.operators.inference import RecordedBackend
 from arbiter.operators.statistics import describe
@@ -121,3 +122,12 @@ def test_describe_equals_pandas(spark):
         want = [None if x != x else pytest.approx(x) for x in d]
         r = got[g]
         assert [r.n, r.mean, r.std, r.min, r.q25, r.q50, r.q75, r.max] == want
+
+
+def test_results_are_saved_once(spark, data_dir, scratch):
+    t = read_tables(spark, f"{data_dir}/sf0.001")
+    _write_files(t.records, f"{scratch}/in")
+    root, before = storage_root(spark), set(os.listdir(storage_root(spark)))
+    evaluate_files(spark, f"{scratch}/in", t.runs, t.deployments, RecordedBackend(t.replies), f"{scratch}/out")
+    (folder,) = set(os.listdir(root)) - before
+    assert os.listdir(f"{root}/{folder}/evaluation/version=0") == ["outcomes"]
